@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.functions.calendar import postal_or_placeholder
@@ -68,11 +68,14 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     """
     version = new_version()
     if stage_once:
-        staged_path = warehouse.write("_staged", staged, version)
+        # Count the source rows while the snapshot is written: no extra pass.
+        seen = Observation("staged_rows")
+        staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version)
+        rows_in = seen.get["n"]
         snap = spark.read.parquet(staged_path)
     else:
         snap = staged
-    rows_in = snap.count()
+        rows_in = snap.count()
     plans = _dimension_plans(snap, legacy_postal)
     dims_needed = [t for t in plans if t in tables or SALES.table in tables]
     with ThreadPoolExecutor(max_workers=max(1, len(dims_needed))) as pool:
@@ -82,7 +85,9 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
         stored = {t: spark.read.parquet(p) for t, p in paths.items()}
         fact = build_fact(snap, SALES, stored, stored[CALENDAR.table])
         paths[SALES.table] = warehouse.write(SALES.table, fact, version)
-    rows = {t: warehouse.count(p) for t, p in paths.items()}
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        counted = {t: pool.submit(warehouse.count, p) for t, p in paths.items()}
+        rows = {t: f.result() for t, f in counted.items()}
     if SALES.table in rows and rows[SALES.table] != rows_in:
         raise AssertionError(
             f"{SALES.table} holds {rows[SALES.table]} rows for {rows_in} source rows; not published")

@@ -8,6 +8,7 @@ once, so that every table of the star is built from the same snapshot.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,10 +97,16 @@ def stage_extract(
     not parse fails the job, naming the column and value. Other columns of the
     raw table (such as the source file name) are dropped.
     """
-    tokens = tuple(tokens)
     require_columns(raw, (order_col, *keep, *SOURCE_COLUMNS))
-    fields = [
+    fields = staged_fields(strict, date_format, tuple(tokens))
+    return raw.select(F.col(order_col), *[F.col(k) for k in keep], *fields)
+
+
+@lru_cache(maxsize=16)
+def staged_fields(strict: bool, date_format: str, tokens: tuple[str, ...]) -> tuple[Column, ...]:
+    """The 24 typed field expressions; built once per process, as building
+    several hundred small expressions costs the driver about a second."""
+    return tuple(
         typed_field(c, F.col(c), strict=strict, date_format=date_format, tokens=tokens).alias(c)
         for c in SOURCE_COLUMNS
-    ]
-    return raw.select(F.col(order_col), *[F.col(k) for k in keep], *fields)
+    )
