@@ -23,7 +23,8 @@ DEFAULT_RANGES = 256
 def _splits(df: DataFrame, lead: str, ranges: int) -> list[float]:
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.approxQuantile(lead, probs, 1.0 / (4 * ranges)) if ranges > 1 else []
-    return [float("-inf"), *sorted(set(cuts)), float("inf")]
+    # The bucketizer needs at least one inner split, even for empty input.
+    return [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
 
 
 def global_position(

@@ -184,7 +184,7 @@ def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _staged_path(wh: Warehouse) -> str:
-    fact_path = wh.manifest()[SALES.table][0]
+    fact_path = wh.manifest()[SALES.table][0][0]
     version = fact_path.rsplit("v=", 1)[1]
     return wh.path("_staged", version)
 

@@ -5,14 +5,15 @@ portable SQL (run with DuckDB in the tests) over the source tables registered
 as views under their own names. ``statement(name)`` prefixes the shared
 definitions: the staged extract and the star tables as common table
 expressions, so every file can refer to ``staged``, ``d_producto`` ...
-``h_ventas`` and ``star``.
+``h_ventas``, ``star``, ``delta_checks`` (failed field checks of the later
+delivery) and ``delta_valid`` (its valid lines, staged).
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ("star_tables",)
+SHARED = ("star_tables", "delivery_tables")
 
 
 def _text(name: str) -> str:
@@ -31,8 +32,9 @@ def statement(name: str) -> str:
     ctes = [f"staged AS (\n{_text('staged_order_lines')})"]
     ctes += [_text(s).split("\n", 1)[1].rstrip() for s in SHARED]
     body = "\n".join(line for line in _text(name).splitlines() if not line.startswith("--"))
-    if body.lstrip().upper().startswith("WITH "):
+    head = body.lstrip()
+    if head[:4].upper() == "WITH" and head[4:5].isspace():
         # The statement has its own definitions: continue the same WITH list.
-        ctes.append(body.lstrip()[5:])
+        ctes.append(head[5:])
         return "WITH " + ",\n".join(ctes)
     return "WITH " + ",\n".join(ctes) + "\n" + body

@@ -130,12 +130,13 @@ def build_date_dimension(staged: DataFrame, cal: DateDimension) -> DataFrame:
 
 
 def build_fact(staged: DataFrame, fact: Fact, dims: Mapping[str, DataFrame],
-               dates: DataFrame) -> DataFrame:
+               dates: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Swap natural keys for surrogate keys; one output row per staged row.
 
     ``dims`` maps a dimension's table name to its built or stored table; only
     its key and natural-key columns are read. Lookups are null-safe left
     joins, so a missing member gives a null key and never drops the row.
+    ``extra`` source columns are kept after the fact's own columns.
     """
     row = staged
     for dim in fact.dimensions:
@@ -147,6 +148,7 @@ def build_fact(staged: DataFrame, fact: Fact, dims: Mapping[str, DataFrame],
         *fact.key_order,
         *(row[src].alias(name) for src, name in fact.passthrough),
         *(row[src].alias(name) for src, name in fact.measures),
+        *extra,
     )
 
 

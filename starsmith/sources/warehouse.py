@@ -43,15 +43,20 @@ class Warehouse:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def manifest(self) -> dict[str, tuple[str, int]]:
-        """``table -> (path, rows)`` of the latest published version."""
+    def manifest(self) -> dict[str, tuple[list[str], int]]:
+        """``table -> (paths, rows)`` of the latest published version. A table
+        may span several paths when rows were appended."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.commits}/*/part-*")
             latest = log.agg(F.max("version").alias("v")).select("v")
             rows = log.join(latest, log.version == latest.v).select("table_name", "path", "rows").collect()
         except AnalysisException:
             return {}
-        return {r.table_name: (r.path, r.rows) for r in rows}
+        out: dict[str, tuple[list[str], int]] = {}
+        for r in rows:
+            paths, n = out.get(r.table_name, ([], 0))
+            out[r.table_name] = (sorted([*paths, r.path]), n + r.rows)
+        return out
 
     def path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
@@ -63,6 +68,9 @@ class Warehouse:
             raise KeyError(f"table {name} is not published under {self.root}")
         return self.spark.read.format(self.fmt).load(entry[0])
 
+    def has(self, name: str) -> bool:
+        return name in self.manifest()
+
     def write(self, name: str, df: DataFrame, version: str,
               partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
         """Write ``df`` as a new version of ``name``; returns its path."""
@@ -77,15 +85,24 @@ class Warehouse:
         return self.spark.read.format(self.fmt).load(path).count()
 
     def publish(self, version: str, paths: Mapping[str, str], rows: Mapping[str, int],
-                keep_others: bool = True) -> dict[str, tuple[str, int]]:
+                keep_others: bool = True, appended: Mapping[str, str] | None = None,
+                ) -> dict[str, tuple[list[str], int]]:
         """Make ``paths`` the current tables in one commit.
 
         Tables not in ``paths`` keep their published version when
-        ``keep_others`` is true.
+        ``keep_others`` is true. ``appended`` names, per table, a newly
+        written path whose rows join the table's published ones, so existing
+        files are never rewritten; ``rows`` then counts the new rows.
         """
         current = self.manifest() if keep_others else {}
-        current.update({t: (p, rows[t]) for t, p in paths.items()})
-        records = [(version, t, p, int(n)) for t, (p, n) in sorted(current.items())]
+        current.update({t: ([p], rows[t]) for t, p in paths.items()})
+        for t, p in (appended or {}).items():
+            old_paths, old_rows = current.get(t, ([], 0))
+            current[t] = ([*old_paths, p], old_rows + rows[t])
+        records = []
+        for t, (ps, n) in sorted(current.items()):
+            # The row count is kept on the first path of a table; others carry 0.
+            records += [(version, t, p, int(n) if i == 0 else 0) for i, p in enumerate(ps)]
         record = self.spark.createDataFrame(records, _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.commits}/{version}")
         return current
@@ -106,3 +123,16 @@ class Warehouse:
                 raise AssertionError(f"{name}: {rows[name]} rows stored, {expected} expected; not published")
         self.publish(version, paths, rows)
         return rows
+
+    def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Add rows to published tables: each is written under a new path and
+        published together with the existing paths. Returns new rows per table."""
+        version = new_version()
+        paths = {name: self.write(name, df, version) for name, df in tables.items()}
+        rows = {name: self.count(p) for name, p in paths.items()}
+        self.publish(version, {}, rows, appended=paths)
+        return rows
+
+    def new_rows(self, name: str) -> DataFrame:
+        """The rows of the most recently added path of ``name``."""
+        return self.spark.read.format(self.fmt).load(max(self.manifest()[name][0]))
