@@ -31,3 +31,23 @@ def work_root(spark: SparkSession, source_dir: str, purpose: str) -> str:
     """A folder under the shared folder, specific to one source and purpose."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/starsmith/{tag}/{purpose}"
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table read as a stream of files: new files under its folder
+    are picked up as they land. A table stored as a single file is streamed
+    from the source folder, limited to that file name."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)

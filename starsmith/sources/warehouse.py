@@ -21,9 +21,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "version string, table_name string, path string, rows bigint"
 
@@ -43,15 +41,26 @@ class Warehouse:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
+    def _latest_commit(self) -> str | None:
+        """Folder of the newest complete commit, found by listing the commit
+        folder through the cluster's file system (no data is read)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(self.commits)
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return None
+        done = [st.getPath().getName() for st in fs.listStatus(folder)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        return f"{self.commits}/{max(done)}" if done else None
+
     def manifest(self) -> dict[str, tuple[list[str], int]]:
         """``table -> (paths, rows)`` of the latest published version. A table
         may span several paths when rows were appended."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.commits}/*/part-*")
-            latest = log.agg(F.max("version").alias("v")).select("v")
-            rows = log.join(latest, log.version == latest.v).select("table_name", "path", "rows").collect()
-        except AnalysisException:
+        latest = self._latest_commit()
+        if latest is None:
             return {}
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(latest).collect()
         out: dict[str, tuple[list[str], int]] = {}
         for r in rows:
             paths, n = out.get(r.table_name, ([], 0))
