@@ -150,7 +150,7 @@ STAR_VIEW_COLUMNS: tuple[str, ...] = (
 )
 
 
-def reporting_lines(staged: DataFrame) -> DataFrame:
+def reporting_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The star view's rows computed straight from the staged extract.
 
     Joining the fact back to its dimensions returns, for each line, its own
@@ -158,6 +158,7 @@ def reporting_lines(staged: DataFrame) -> DataFrame:
     with 'N/A'), and the first-seen attributes of its product and customer.
     Only those two first-wins tables need building, so reports skip the
     surrogate keys and ten joins: two aggregates and two lookups remain.
+    ``extra`` staged columns (such as row_ord) are kept at the end.
     """
     prod = first_wins(
         staged, [F.col("product_id").alias("_pid")],
@@ -178,8 +179,9 @@ def reporting_lines(staged: DataFrame) -> DataFrame:
         F.col("order_id").alias("orden_ID"), F.col("sales").alias("monto_ventas"),
         F.col("quantity").alias("cantidad"), F.col("discount").alias("descuento"),
         F.col("profit").alias("ganancia"), F.col("shipping_cost").alias("costo_envio"),
+        *extra,
     )
     out = (lines.join(prod, lines.producto_ID.eqNullSafe(prod._pid), "left")
            .join(cust, lines.cliente_ID.eqNullSafe(cust._cid), "left")
            .withColumnRenamed("_region", "region"))
-    return out.select(*STAR_VIEW_COLUMNS)
+    return out.select(*STAR_VIEW_COLUMNS, *extra)
