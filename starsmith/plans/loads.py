@@ -102,6 +102,29 @@ def _publish_one(spark: SparkSession, source_dir: str, table: str, **kw) -> Data
     return wh.table(table)
 
 
+def date_dimension_from(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
+                        date_format: str) -> DataFrame:
+    """Replace ``d_tiempo`` from a raw extract whose dates use ``date_format``.
+
+    Text that does not parse under the format fails the job before anything
+    is published.
+    """
+    staged = stage_extract(raw, date_format=date_format)
+    load_star(spark, staged, warehouse, (CALENDAR.table,), stage_once=False)
+    return warehouse.table(CALENDAR.table)
+
+
+def fact_against_stored(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The sales fact looked up against the dimensions stored in
+    ``warehouse``: a member missing there gives a null key, the row stays.
+    Only key and natural-key columns of the stored tables are read."""
+    dims = {}
+    for d in SALES.dimensions:
+        dims[d.table] = warehouse.table(d.table).select(d.key, *(n for _, n in d.natural))
+    dates = warehouse.table(CALENDAR.table).select(CALENDAR.key, CALENDAR.date)
+    return build_fact(staged, SALES, dims, dates)
+
+
 def staged_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed extract, one row per ``order_lines`` row, keyed by row_ord."""
     return staged_order_lines(spark, source_dir)
