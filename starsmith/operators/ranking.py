@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 256
 
 
-def _splits(df: DataFrame, lead: str, ranges: int) -> list[float]:
+def range_splits(df: DataFrame, leads: Sequence[str], ranges: int = DEFAULT_RANGES) -> dict[str, list[float]]:
+    """Split points cutting each numeric column of ``leads`` into about
+    ``ranges`` value ranges of similar row counts, from one sampling pass.
+    At most ``ranges`` numbers per column reach the driver."""
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(lead, probs, 1.0 / (4 * ranges)) if ranges > 1 else []
+    cuts = df.approxQuantile(list(leads), probs, 1.0 / (4 * ranges)) if ranges > 1 else [[] for _ in leads]
     # The bucketizer needs at least one inner split, even for empty input.
-    return [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
+    return {lead: [float("-inf"), *(sorted(set(c)) or [0.0]), float("inf")] for lead, c in zip(leads, cuts)}
 
 
 def global_position(
@@ -36,6 +39,7 @@ def global_position(
     position: str = "position",
     running: Mapping[str, str] | None = None,
     ranges: int = DEFAULT_RANGES,
+    splits: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add ``position`` (1..n) in the total order ``order`` and, for each
     ``running`` entry ``out -> value column``, the running sum of that column
@@ -43,12 +47,14 @@ def global_position(
 
     ``lead`` is the numeric, non-null column that ``order`` starts with
     (``descending`` when it sorts high values first); ``order`` must be a
-    total order (end it with a unique column).
+    total order (end it with a unique column). ``splits`` may pass split
+    points from ``range_splits``; otherwise they are sampled here.
     """
     running = dict(running or {})
     lead_d = "_lead"
     base = df.withColumn(lead_d, F.col(lead).cast("double"))
-    bucketed = Bucketizer(splits=_splits(base, lead_d, ranges), inputCol=lead_d,
+    cut = list(splits) if splits is not None else range_splits(base, [lead_d], ranges)[lead_d]
+    bucketed = Bucketizer(splits=cut, inputCol=lead_d,
                           outputCol="_range").transform(base)
     rng = F.col("_range").cast("int")
     if descending:

@@ -31,6 +31,9 @@ from starsmith.sources.tables import read_source, work_root
 from starsmith.sources.warehouse import Warehouse, new_version
 
 ORDER_LINES = "order_lines"
+# The staged snapshot is read by every table of the star: modest row groups
+# let Spark split even a single large snapshot file across many tasks.
+SNAPSHOT_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024)}
 AUDIT_SCHEMA = "table_name string, rows_in bigint, rows_out bigint"
 
 
@@ -70,7 +73,8 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     if stage_once:
         # Count the source rows while the snapshot is written: no extra pass.
         seen = Observation("staged_rows")
-        staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version)
+        staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version,
+                                      options=SNAPSHOT_OPTIONS)
         rows_in = seen.get["n"]
         snap = spark.read.parquet(staged_path)
     else:
@@ -178,21 +182,26 @@ def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the fact into year/month folders of its order date, overwriting
-    only the folders present in this run; return rows stored per folder."""
+    """Write the fact into year/month folders of its order date and publish
+    the export; return rows stored per folder, read back.
+
+    Each run writes a new version of the export (one folder per month,
+    missing order dates in the null folder) and publishes it in one commit;
+    earlier versions stay readable until then and are never rewritten.
+    """
     staged = staged_order_lines(spark, source_dir)
     star = sales_star(staged)
     dates = star["d_tiempo"].select(
         F.col("id_tiempo").alias("id_fecha_orden"), F.col("anio"), F.col("mes"))
     fact = star["h_ventas"].join(dates, "id_fecha_orden", "left")
-    target = work_root(spark, source_dir, "exports") + "/h_ventas_by_order_month"
+    wh = Warehouse(spark, work_root(spark, source_dir, "exports"))
+    version = new_version()
     # No repartition by month: that would put a whole month in one task. The
     # writer sorts each task's rows by folder, so a task writes one file per
     # month it holds.
-    (fact.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("anio", "mes").parquet(target))
-    stored = spark.read.parquet(target)
+    path = wh.write("h_ventas_by_order_month", fact, version, partition_by=("anio", "mes"))
+    stored = spark.read.parquet(path)
+    wh.publish(version, {"h_ventas_by_order_month": path}, {"h_ventas_by_order_month": stored.count()})
     return stored.groupBy(F.col("anio").cast("bigint").alias("anio"),
                           F.col("mes").cast("bigint").alias("mes")).agg(F.count(F.lit(1)).alias("rows"))
 

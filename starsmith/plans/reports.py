@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmith.operators.ranking import global_position
+from starsmith.operators.ranking import global_position, range_splits
 
 
 def _rows() -> Column:
@@ -252,12 +252,16 @@ def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
         F.coalesce(F.sum("monto_ventas"), F.lit(0.0)).alias("monetary"))
     per = per.select("cliente_ID", F.datediff(ref, "_last").cast("bigint").alias("recency_days"),
                      "frequency", "monetary")
+    # One row per customer, ranked three times: store it once in the
+    # checkpoint folder so the extract is not re-read for every ranking.
+    per = per.checkpoint()
     n = per.agg(_rows()).scalar()
+    measures = (("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score"))
+    splits = range_splits(per, [m for m, _, _ in measures])
     cid = F.col("cliente_ID").asc()
     scored = per
-    for measure, desc, score in (("recency_days", True, "r_score"), ("frequency", False, "f_score"),
-                                 ("monetary", False, "m_score")):
+    for measure, desc, score in measures:
         order = [F.col(measure).desc() if desc else F.col(measure).asc(), cid]
-        ranked = global_position(scored, measure, order, descending=desc, position="_p")
+        ranked = global_position(scored, measure, order, descending=desc, position="_p", splits=splits[measure])
         scored = ranked.withColumn(score, (1 + F.floor(levels * (F.col("_p") - 1) / n)).cast("bigint")).drop("_p")
     return scored.select("cliente_ID", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")

@@ -41,6 +41,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def has_committed_child(spark: SparkSession, path: str) -> bool:
+    """Whether any folder directly under ``path`` holds a committed Spark
+    write (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return False
+    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+               for st in fs.listStatus(folder) if st.isDirectory())
+
+
 def stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table read as a stream of files: new files under its folder
     are picked up as they land. A table stored as a single file is streamed

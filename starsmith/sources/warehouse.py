@@ -81,10 +81,11 @@ class Warehouse:
         return name in self.manifest()
 
     def write(self, name: str, df: DataFrame, version: str,
-              partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
+              partition_by: Sequence[str] = (), mode: str = "errorifexists",
+              options: Mapping[str, str] | None = None) -> str:
         """Write ``df`` as a new version of ``name``; returns its path."""
         path = self.path(name, version)
-        writer = df.write.format(self.fmt).mode(mode)
+        writer = df.write.format(self.fmt).mode(mode).options(**dict(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
