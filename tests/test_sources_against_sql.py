@@ -54,3 +54,12 @@ def test_ingest_matches_python_csv(spark, sf001):
     idx = [2 + SOURCE_COLUMNS.index(c) for c in text_cols]
     expected = [(r[0], r[1], *[r[i] for i in idx]) for r in _python_records(sf001)]
     assert_same_rows(got, expected, "ingest_csv_extract")
+
+
+def test_csv_scan_matches_python_csv(spark, sf001):
+    from starsmith.plans import steps
+
+    df = steps.scan_csv_latin1(spark, sf001)
+    got = [(r["file_name"], r["record_no"], *[None if r[h] in MISSING_TOKENS else r[h] for h in CSV_HEADERS])
+           for r in df.collect()]
+    assert_same_rows(got, _python_records(sf001), "scan_csv_latin1")
