@@ -99,12 +99,13 @@ def test_missing_column_is_named(spark):
 
 
 def test_bad_number_fails(spark):
-    bad = ROWS[2].replace(",30.0,", ",$30,")
+    bad = ROWS[2].replace(",30.0,", ",$30,")  # a made-up malformed amount
     with pytest.raises(Exception, match="sales"):
         read_csv_extract(spark, write_csv([bad])).collect()
 
 
 def test_day_first_dates_need_the_format(spark):
+    # A made-up line with day-first dates.
     day_first = ["O-9,31-07-2012,2-8-2012,Express,Low,C-2,Zoë,Consumer,South,ES,NA,Cádiz,EU,,P-1,Ream,Office,Paper,1,1,0,0,0"]
     folder = write_csv(day_first)
     with pytest.raises(Exception, match="order_date"):
@@ -136,6 +137,7 @@ def test_failed_refresh_keeps_previous_tables(spark):
     good = read_csv_extract(spark, write_csv(ROWS))
     load_star(spark, good, wh)
     before = sorted(tuple(r) for r in wh.table("d_producto").collect())
+    # A made-up unparsable order date.
     bad = read_csv_extract(spark, write_csv([ROWS[0], ROWS[1].replace("3/7/2012", "TBD")]))
     with pytest.raises(Exception):
         load_star(spark, bad, wh)
