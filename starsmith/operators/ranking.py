@@ -47,7 +47,9 @@ def global_position(
 
     ``lead`` is the numeric, non-null column that ``order`` starts with
     (``descending`` when it sorts high values first); ``order`` must be a
-    total order (end it with a unique column). ``splits`` may pass split
+    total order (end it with a unique column). ``df`` is read by two branches
+    of the plan, so it must give the same values each time it is computed:
+    checkpoint it first when it holds floating-point aggregates. ``splits`` may pass split
     points from ``range_splits``; otherwise they are sampled here.
     """
     running = dict(running or {})

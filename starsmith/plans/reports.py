@@ -179,6 +179,9 @@ def pareto_customers(lines: DataFrame, share: float = 0.8) -> DataFrame:
     """
     sales = (lines.groupBy("cliente_ID").agg(F.sum("monto_ventas").alias("sales"))
              .where(F.col("sales") > 0))
+    # Stored once: every branch of the ranking must see the same floating-point
+    # totals, which re-running the sums in another order need not reproduce.
+    sales = sales.checkpoint()
     total = sales.agg(F.sum("sales")).scalar()
     ranked = global_position(
         sales, "sales", [F.col("sales").desc(), F.col("cliente_ID").asc_nulls_last()],
@@ -253,7 +256,8 @@ def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
     per = per.select("cliente_ID", F.datediff(ref, "_last").cast("bigint").alias("recency_days"),
                      "frequency", "monetary")
     # One row per customer, ranked three times: store it once in the
-    # checkpoint folder so the extract is not re-read for every ranking.
+    # checkpoint folder so the extract is not re-read for every ranking and
+    # every branch sees the same floating-point totals.
     per = per.checkpoint()
     n = per.agg(_rows()).scalar()
     measures = (("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score"))
