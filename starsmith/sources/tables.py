@@ -9,7 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(spark, spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer
+    splits than that (a single file with one row group is read by one task).
+
+    Parsing the extract is CPU work done right after the scan; spreading a
+    few splits lets every core share it. A large source already has many
+    splits and is returned unchanged, with no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
