@@ -7,6 +7,7 @@ grouping value forms its own group, as ``groupBy`` does.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,24 +228,36 @@ def cube_segment_category(lines: DataFrame) -> DataFrame:
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75, "p95": 95}
 
 
-def sales_quantiles_by_subcategory(lines: DataFrame) -> DataFrame:
+def sales_quantiles_by_subcategory(lines: DataFrame, ranges: int = 256) -> DataFrame:
     """Exact nearest-rank quantiles of line sales per sub-category.
 
     Values are first counted per (sub-category, value), so repeated values
-    travel once; a running count over each sub-category's distinct values
-    (a sorted, spillable window) then finds, for each quantile q, the
-    smallest value whose running count reaches ceil(q * n). The target rank
-    uses integer percentages to avoid rounding.
+    travel once. Each value falls into one of about ``ranges`` value ranges
+    (split points sampled once over all values); a running count runs per
+    (sub-category, range), and a small table of range totals per
+    sub-category turns it into the value's rank. For each quantile q the
+    answer is the smallest value whose rank reaches ceil(q * n), computed
+    with integer percentages to avoid rounding. A sub-category holding most
+    rows is thus spread over all value ranges instead of one task.
     """
-    freq = (lines.where(F.col("monto_ventas").isNotNull())
-            .groupBy("subcategoria", "monto_ventas").agg(_rows().alias("_c")))
-    upto = Window.partitionBy("subcategoria").orderBy("monto_ventas").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("subcategoria")
-    cum = freq.select("subcategoria", "monto_ventas", F.sum("_c").over(upto).alias("_cum"),
-                      F.sum("_c").over(whole).alias("n"))
-    picks = [F.min(F.when(F.col("_cum") >= F.floor((F.col("n") * pct + 99) / 100), F.col("monto_ventas"))).alias(name)
+    value = "monto_ventas"
+    freq = (lines.where(F.col(value).isNotNull())
+            .groupBy("subcategoria", value).agg(_rows().alias("_c")))
+    splits = range_splits(freq, [value], ranges)[value]
+    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_r").transform(freq)
+    cells = ranged.groupBy("subcategoria", "_r").agg(F.sum("_c").alias("_cell"))
+    before = Window.partitionBy("subcategoria").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cells.select(
+        F.col("subcategoria").alias("_g"), F.col("_r").alias("_rr"),
+        F.coalesce(F.sum("_cell").over(before), F.lit(0)).alias("_off"),
+        F.sum("_cell").over(Window.partitionBy("subcategoria")).alias("n"))
+    upto = Window.partitionBy("subcategoria", "_r").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    run = ranged.withColumn("_run", F.sum("_c").over(upto))
+    joined = run.join(offsets, run.subcategoria.eqNullSafe(offsets._g) & (run._r == offsets._rr))
+    rank = F.col("_off") + F.col("_run")
+    picks = [F.min(F.when(rank >= F.floor((F.col("n") * pct + 99) / 100), F.col(value))).alias(name)
              for name, pct in QUARTILES.items()]
-    return cum.groupBy("subcategoria").agg(F.first("n").cast("bigint").alias("n"), *picks)
+    return joined.groupBy("subcategoria").agg(F.first("n").cast("bigint").alias("n"), *picks)
 
 
 def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
