@@ -17,15 +17,15 @@ from starsmith.functions.calendar import postal_or_placeholder
 from starsmith.functions.parsing import DEFAULT_DATE_FORMAT
 from starsmith.plans.retail import (
     CALENDAR,
-    DIMENSIONS,
     GEOGRAPHY_LEGACY_POSTAL,
     SALES,
+    SALES_LEGACY_POSTAL,
     TABLES,
     reporting_lines,
     sales_star,
     star_view,
 )
-from starsmith.plans.star import build_date_dimension, build_dimension, build_fact
+from starsmith.plans.star import Fact, build_date_dimension, build_dimension, build_fact
 from starsmith.sources.extract import stage_extract
 from starsmith.sources.tables import read_source, work_root
 from starsmith.sources.warehouse import Warehouse, new_version
@@ -47,12 +47,8 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, work_root(spark, source_dir, "warehouse"))
 
 
-def _dimension_plans(snap: DataFrame, legacy_postal: bool) -> dict[str, DataFrame]:
-    plans = {}
-    for name, dim in DIMENSIONS.items():
-        if legacy_postal and name == GEOGRAPHY_LEGACY_POSTAL.table:
-            dim = GEOGRAPHY_LEGACY_POSTAL
-        plans[name] = build_dimension(snap, dim)
+def _dimension_plans(snap: DataFrame, fact: Fact) -> dict[str, DataFrame]:
+    plans = {dim.table: build_dimension(snap, dim) for dim in fact.dimensions}
     plans[CALENDAR.table] = build_date_dimension(snap, CALENDAR)
     return plans
 
@@ -67,7 +63,9 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     is built from that snapshot, so the source is parsed once per run. The
     dimensions are written concurrently; the fact is then built against the
     stored dimensions. Row counts are read back from storage; the fact must
-    hold exactly one row per source row, or nothing is published.
+    hold exactly one row per source row, or nothing is published. With
+    ``legacy_postal`` the location dimension and the fact's lookup both use
+    the legacy postal-code form.
     """
     version = new_version()
     if stage_once:
@@ -80,14 +78,15 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     else:
         snap = staged
         rows_in = snap.count()
-    plans = _dimension_plans(snap, legacy_postal)
+    fact_spec = SALES_LEGACY_POSTAL if legacy_postal else SALES
+    plans = _dimension_plans(snap, fact_spec)
     dims_needed = [t for t in plans if t in tables or SALES.table in tables]
     with ThreadPoolExecutor(max_workers=max(1, len(dims_needed))) as pool:
         futures = {t: pool.submit(warehouse.write, t, plans[t], version) for t in dims_needed}
         paths = {t: f.result() for t, f in futures.items()}
     if SALES.table in tables:
         stored = {t: spark.read.parquet(p) for t, p in paths.items()}
-        fact = build_fact(snap, SALES, stored, stored[CALENDAR.table])
+        fact = build_fact(snap, fact_spec, stored, stored[CALENDAR.table])
         paths[SALES.table] = warehouse.write(SALES.table, fact, version)
     with ThreadPoolExecutor(max_workers=len(paths)) as pool:
         counted = {t: pool.submit(warehouse.count, p) for t, p in paths.items()}

@@ -8,6 +8,8 @@ Table and column names follow the warehouse the loads feed: ``d_producto``,
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,10 @@ SALES = Fact(
     ),
 )
 
+# The same fact with postal codes in legacy form, on both sides of the lookup.
+SALES_LEGACY_POSTAL = replace(
+    SALES, dimensions=tuple(GEOGRAPHY_LEGACY_POSTAL if d is GEOGRAPHY else d for d in SALES.dimensions))
+
 DIMENSIONS: dict[str, Dimension] = {d.table: d for d in SALES.dimensions}
 TABLES: tuple[str, ...] = ("d_producto", "d_cliente", "d_ubic_geo", "d_detalle_orden", "d_tiempo", "h_ventas")
 

@@ -161,12 +161,3 @@ def build_star(staged: DataFrame, fact: Fact, order_col: str = "row_ord") -> dic
     tables[fact.table] = build_fact(staged, fact, tables, tables[fact.dates.table])
     return tables
 
-
-def table_order(fact: Fact, first: Sequence[str] = ()) -> list[str]:
-    """Table names of a star: ``first`` then dimensions, date dimension, fact."""
-    names = [*first, *(d.table for d in fact.dimensions), fact.dates.table, fact.table]
-    seen: list[str] = []
-    for n in names:
-        if n not in seen:
-            seen.append(n)
-    return seen

@@ -144,3 +144,10 @@ def test_failed_refresh_keeps_previous_tables(spark):
     assert sorted(tuple(r) for r in wh.table("d_producto").collect()) == before
     audit = load_star(spark, good, wh)
     assert dict((t, o) for t, _, o in audit)["h_ventas"] == 5
+
+
+def test_legacy_postal_load_resolves_every_location(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="golden-legacy-"))
+    load_star(spark, read_csv_extract(spark, write_csv(ROWS)), wh, legacy_postal=True)
+    assert sorted(r[6] for r in wh.table("d_ubic_geo").collect()) == ["2134.0", "nan"]
+    assert sorted(r.id_ubicGeografica for r in wh.table("h_ventas").collect()) == [1, 1, 2, 2, 2]
