@@ -64,14 +64,11 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "source")
         raise MissingColumnError(f"{what} lacks required column(s): {', '.join(absent)}")
 
 
-def typed_field(name: str, raw: Column, *, strict: bool, date_format: str,
-                tokens: Iterable[str]) -> Column:
-    """One source field: tokens to null, then parsed to its staged type.
-
-    ``strict`` fails the job on unparsable text; otherwise such text becomes
-    null (used after validation has removed bad lines).
-    """
-    v = null_if_missing(raw, tokens)
+def parsed_field(name: str, v: Column, *, strict: bool, date_format: str) -> Column:
+    """One source field whose missing-value tokens are already null, parsed
+    to its staged type. ``strict`` fails the job on unparsable text;
+    otherwise such text becomes null (used after validation has removed bad
+    lines)."""
     if name in DATE_COLUMNS:
         return parse_date(v, name, date_format) if strict else to_date_or_null(v, date_format)
     if name in DECIMAL_COLUMNS:
@@ -81,6 +78,12 @@ def typed_field(name: str, raw: Column, *, strict: bool, date_format: str,
     return v
 
 
+def typed_field(name: str, raw: Column, *, strict: bool, date_format: str,
+                tokens: Iterable[str]) -> Column:
+    """One raw source field: tokens to null, then parsed to its staged type."""
+    return parsed_field(name, null_if_missing(raw, tokens), strict=strict, date_format=date_format)
+
+
 def stage_extract(
     raw: DataFrame,
     *,
@@ -98,15 +101,24 @@ def stage_extract(
     raw table (such as the source file name) are dropped.
     """
     require_columns(raw, (order_col, *keep, *SOURCE_COLUMNS))
-    fields = staged_fields(strict, date_format, tuple(tokens))
-    return raw.select(F.col(order_col), *[F.col(k) for k in keep], *fields)
+    # Two projections: tokens to null once per field, then parsing, which
+    # refers to the nulled text several times. Spark keeps them apart rather
+    # than repeat the token test inside each parse.
+    passthrough = [F.col(order_col), *[F.col(k) for k in keep]]
+    nulled = raw.select(*passthrough, *nulled_fields(tuple(tokens)))
+    return nulled.select(*passthrough, *parsed_fields(strict, date_format))
+
+
+@lru_cache(maxsize=16)
+def nulled_fields(tokens: tuple[str, ...]) -> tuple[Column, ...]:
+    """The 24 fields with missing-value tokens as null. Expressions are built
+    once per process: several hundred small ones cost the driver about a
+    second to build."""
+    return tuple(null_if_missing(F.col(c), tokens).alias(c) for c in SOURCE_COLUMNS)
 
 
 @lru_cache(maxsize=16)
-def staged_fields(strict: bool, date_format: str, tokens: tuple[str, ...]) -> tuple[Column, ...]:
-    """The 24 typed field expressions; built once per process, as building
-    several hundred small expressions costs the driver about a second."""
-    return tuple(
-        typed_field(c, F.col(c), strict=strict, date_format=date_format, tokens=tokens).alias(c)
-        for c in SOURCE_COLUMNS
-    )
+def parsed_fields(strict: bool, date_format: str) -> tuple[Column, ...]:
+    """The 24 nulled fields parsed to their staged types."""
+    return tuple(parsed_field(c, F.col(c), strict=strict, date_format=date_format).alias(c)
+                 for c in SOURCE_COLUMNS)
