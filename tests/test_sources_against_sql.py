@@ -63,3 +63,64 @@ def test_csv_scan_matches_python_csv(spark, sf001):
     got = [(r["file_name"], r["record_no"], *[None if r[h] in MISSING_TOKENS else r[h] for h in CSV_HEADERS])
            for r in df.collect()]
     assert_same_rows(got, _python_records(sf001), "scan_csv_latin1")
+
+
+def test_refresh_from_csv_counts_match_python(spark, sf001):
+    records = _python_records(sf001)
+    idx = {c: 2 + SOURCE_COLUMNS.index(c) for c in SOURCE_COLUMNS}
+
+    def dates(rec):
+        import datetime as dt
+
+        out = []
+        for c in ("order_date", "ship_date"):
+            if rec[idx[c]] is not None:
+                m, d, y = rec[idx[c]].split("/")
+                out.append(dt.date(int(y), int(m), int(d)))
+        return out
+
+    geo = ("region", "country", "state", "city", "market")
+    expected = {
+        "d_producto": len({r[idx["product_id"]] for r in records}),
+        "d_cliente": len({r[idx["customer_id"]] for r in records}),
+        "d_ubic_geo": len({(*[r[idx[c]] for c in geo], r[idx["postal_code"]] or "N/A") for r in records}),
+        "d_detalle_orden": len({(r[idx["ship_mode"]], r[idx["order_priority"]]) for r in records}),
+        "d_tiempo": len({d for r in records for d in dates(r)}),
+        "h_ventas": len(records),
+    }
+    audit = {r.table_name: (r.rows_in, r.rows_out)
+             for r in source_checks.warehouse_refresh_from_csv(spark, sf001).collect()}
+    assert audit == {t: (len(records), n) for t, n in expected.items()}
+
+
+def test_integrity_report_is_clean(spark, sf001):
+    from starsmith.plans import loads
+
+    rows = {r.check: r.violations for r in loads.star_integrity_report(spark, sf001).collect()}
+    tables = ["d_producto", "d_cliente", "d_ubic_geo", "d_detalle_orden", "d_tiempo"]
+    keys = ["id_fecha_orden", "id_fecha_envio", "id_producto", "id_cliente", "id_detalle_orden",
+            "id_ubicGeografica"]
+    expected = {"fact_rows", "round_trip", *[f"dense_keys:{t}" for t in tables],
+                *[f"natural_key:{t}" for t in tables], *[f"foreign_key:{k}" for k in keys]}
+    assert set(rows) == expected
+    assert all(v == 0 for v in rows.values())
+
+
+def test_integrity_report_catches_a_broken_star(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from starsmith.plans import loads
+    from starsmith.plans.retail import sales_star
+
+    staged = loads.staged_order_lines(spark, sf001)
+    tables = sales_star(staged)
+    # Deliberately corrupted keys, made up for the test.
+    tables["h_ventas"] = tables["h_ventas"].withColumn(
+        "id_producto", F.when(F.col("id_producto") == 1, F.lit(10_000)).otherwise(F.col("id_producto")))
+    tables["d_cliente"] = tables["d_cliente"].withColumn(
+        "id_cliente", F.when(F.col("id_cliente") == 2, F.lit(1)).otherwise(F.col("id_cliente")))
+    rows = {r.check: r.violations for r in loads.integrity_checks(staged, tables).collect()}
+    assert rows["foreign_key:id_producto"] > 0
+    assert rows["dense_keys:d_cliente"] > 0
+    assert rows["round_trip"] > 0
+    assert rows["fact_rows"] == 0
