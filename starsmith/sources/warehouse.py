@@ -16,10 +16,12 @@ operator's decision, never done by a run.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +56,37 @@ class Warehouse:
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
         return f"{self.commits}/{max(done)}" if done else None
 
+    def _read_commit(self, folder: str) -> list[dict]:
+        """The records of one commit: a few JSON lines, read straight from
+        the file system rather than through a Spark job."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        records = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if not name.startswith("part-"):
+                continue
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(st.getPath()), "UTF-8"))
+            try:
+                line = reader.readLine()
+                while line is not None:
+                    if line.strip():
+                        records.append(json.loads(line))
+                    line = reader.readLine()
+            finally:
+                reader.close()
+        return records
+
     def manifest(self) -> dict[str, tuple[list[str], int]]:
         """``table -> (paths, rows)`` of the latest published version. A table
         may span several paths when rows were appended."""
         latest = self._latest_commit()
         if latest is None:
             return {}
-        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(latest).collect()
+        rows = [SimpleNamespace(table_name=r["table_name"], path=r["path"], rows=int(r.get("rows") or 0))
+                for r in self._read_commit(latest)]
         out: dict[str, tuple[list[str], int]] = {}
         for r in rows:
             paths, n = out.get(r.table_name, ([], 0))
