@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.llm.stored import stored_in_order, with_rank
+from starsmith.llm.stored import stored, stored_in_order, with_rank
 from starsmith.llm.tokens import default_tokenizer, encoder
 from starsmith.sources.tables import read_source
 
@@ -134,7 +134,9 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     """Every piece of ``docs`` with its ``sequence_id`` and its ``offset`` in
     that sequence. Rows that repeat are packed each for itself."""
     order = [F.col("length"), F.col("doc_id"), F.col("piece")]
-    ranked = with_rank(stored_in_order(pieces(docs, tokenizer, capacity, end_id), order, "pieces"), "_nth", ["length"])
+    # Stored first: sorting by range reads its input twice, and would encode every text twice.
+    cut = stored(pieces(docs, tokenizer, capacity, end_id), "pieces")
+    ranked = with_rank(stored_in_order(cut, order, "pieces-by-length"), "_nth", ["length"])
     counts = {n: c for n, c in ranked.groupBy("length").count().collect()}  # at most one row per length
     runs = places_by_length(packing_plan(counts, capacity))
     table = [(n, first, count, sequence, offset) for n, each in runs.items() for first, count, sequence, offset in each]
