@@ -1,29 +1,33 @@
 """Positions and running totals over one global order, without one big task.
 
 An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves
-every row to a single task. Here the leading sort value is cut into value
-ranges at sampled quantiles (a bounded list of split points, fixed once so
-that every use of the plan sees the same ranges); each range is ranked with
-its own window partition, and a small table of per-range counts and sums
-supplies the offset of every range. Equal leading values always fall in the
-same range, so ties are ordered exactly by the remaining sort columns.
+every row to a single task. Here rows are partitioned by ranges of the whole
+sort order and stored; small per-range counts and sums then give every range
+its offset. Rows that tie on the leading column are told apart by the remaining
+ones, so a value that most rows share is spread over many ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 256
+from starsmith.operators.ordered import stored_in_order, with_rank, with_running_totals
 
 
-def range_splits(df: DataFrame, leads: Sequence[str], ranges: int = DEFAULT_RANGES) -> dict[str, list[float]]:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session names for shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_splits(df: DataFrame, leads: Sequence[str], ranges: int | None = None) -> dict[str, list[float]]:
     """Split points cutting each numeric column of ``leads`` into about
-    ``ranges`` value ranges of similar row counts, from one sampling pass.
-    At most ``ranges`` numbers per column reach the driver."""
+    ``ranges`` value ranges of similar row counts, from one sampling pass: as
+    many as the session has shuffle partitions unless given. At most ``ranges``
+    numbers per column reach the driver."""
+    ranges = ranges or shuffle_partitions(df)
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.approxQuantile(list(leads), probs, 1.0 / (4 * ranges)) if ranges > 1 else [[] for _ in leads]
     # The bucketizer needs at least one inner split, even for empty input.
@@ -32,53 +36,18 @@ def range_splits(df: DataFrame, leads: Sequence[str], ranges: int = DEFAULT_RANG
 
 def global_position(
     df: DataFrame,
-    lead: str,
     order: Sequence[Column],
     *,
-    descending: bool = False,
     position: str = "position",
     running: Mapping[str, str] | None = None,
-    ranges: int = DEFAULT_RANGES,
-    splits: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add ``position`` (1..n) in the total order ``order`` and, for each
     ``running`` entry ``out -> value column``, the running sum of that column
-    up to and including the row.
-
-    ``lead`` is the numeric, non-null column that ``order`` starts with
-    (``descending`` when it sorts high values first); ``order`` must be a
-    total order (end it with a unique column). ``df`` is read by two branches
-    of the plan, so it must give the same values each time it is computed:
-    checkpoint it first when it holds floating-point aggregates. ``splits`` may pass split
-    points from ``range_splits``; otherwise they are sampled here.
-    """
+    up to and including the row. End ``order`` with a unique column."""
     running = dict(running or {})
-    lead_d = "_lead"
-    base = df.withColumn(lead_d, F.col(lead).cast("double"))
-    cut = list(splits) if splits is not None else range_splits(base, [lead_d], ranges)[lead_d]
-    bucketed = Bucketizer(splits=cut, inputCol=lead_d,
-                          outputCol="_range").transform(base)
-    rng = F.col("_range").cast("int")
-    if descending:
-        rng = -rng
-    bucketed = bucketed.withColumn("_range", rng)
-    sizes = bucketed.groupBy("_range").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s_{o}") for o, v in running.items()])
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        *[F.coalesce(F.sum(f"_s_{o}").over(before), F.lit(0)).alias(f"_o_{o}") for o in running],
-    )
-    within = Window.partitionBy("_range").orderBy(*order)
-    upto = within.rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.select(
-        "*", F.row_number().over(within).alias("_rn"),
-        *[F.sum(v).over(upto).alias(f"_r_{o}") for o, v in running.items()],
-    )
-    joined = ranked.join(offsets, "_range")
-    return joined.select(
-        *df.columns,
-        (F.col("_off") + F.col("_rn")).cast("bigint").alias(position),
-        *[(F.col(f"_o_{o}") + F.col(f"_r_{o}")).alias(o) for o in running],
-    )
+    ranked = with_rank(stored_in_order(df, order, "ranking"), "_rank")
+    if running:
+        ranked = with_running_totals(ranked, {f"_before_{o}": v for o, v in running.items()})
+    return ranked.select(
+        *df.columns, (F.col("_rank") + 1).cast("bigint").alias(position),
+        *[(F.col(f"_before_{o}") + F.coalesce(F.col(v), F.lit(0))).alias(o) for o, v in running.items()])

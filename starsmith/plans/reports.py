@@ -185,8 +185,8 @@ def pareto_customers(lines: DataFrame, share: float = 0.8) -> DataFrame:
     sales = sales.checkpoint()
     total = sales.agg(F.sum("sales")).scalar()
     ranked = global_position(
-        sales, "sales", [F.col("sales").desc(), F.col("cliente_ID").asc_nulls_last()],
-        descending=True, position="rank", running={"_cum": "sales"})
+        sales, [F.col("sales").desc(), F.col("cliente_ID").asc_nulls_last()],
+        position="rank", running={"_cum": "sales"})
     with_share = ranked.withColumn("cum_share", F.col("_cum") / total)
     # The last customer kept is the first whose running share reaches the target.
     cutoff = with_share.where(F.col("cum_share") >= share).agg(F.min("rank")).scalar()
@@ -228,7 +228,7 @@ def cube_segment_category(lines: DataFrame) -> DataFrame:
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75, "p95": 95}
 
 
-def sales_quantiles_by_subcategory(lines: DataFrame, ranges: int = 256) -> DataFrame:
+def sales_quantiles_by_subcategory(lines: DataFrame, ranges: int | None = None) -> DataFrame:
     """Exact nearest-rank quantiles of line sales per sub-category.
 
     Values are first counted per (sub-category, value), so repeated values
@@ -274,11 +274,10 @@ def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
     per = per.checkpoint()
     n = per.agg(_rows()).scalar()
     measures = (("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score"))
-    splits = range_splits(per, [m for m, _, _ in measures])
     cid = F.col("cliente_ID").asc()
     scored = per
     for measure, desc, score in measures:
         order = [F.col(measure).desc() if desc else F.col(measure).asc(), cid]
-        ranked = global_position(scored, measure, order, descending=desc, position="_p", splits=splits[measure])
+        ranked = global_position(scored, order, position="_p")
         scored = ranked.withColumn(score, (1 + F.floor(levels * (F.col("_p") - 1) / n)).cast("bigint")).drop("_p")
     return scored.select("cliente_ID", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsmith.operators.keys import dense_key, first_wins
+from starsmith.operators.ordered import stored_in_order
 from starsmith.operators.ranking import global_position
 from starsmith.operators.sequences import change_runs, prefix_sum
 
@@ -77,18 +78,18 @@ def test_change_runs_match_a_walk(spark, bits):
     assert got == expected
 
 
-@pytest.mark.parametrize("ranges", [1, 4, 64])
-def test_global_position_matches_sorted_order(spark, ranges):
-    rng = random.Random(ranges)
-    data = [(f"c{i:03d}", float(rng.choice([1, 2, 2, 3, 5, 8, 13, 13, 13]))) for i in range(250)]
-    df = spark.createDataFrame(data, "id string, v double")
-    out = global_position(df, "v", [F.col("v").desc(), F.col("id").asc()], descending=True,
-                          running={"cum": "v"}, ranges=ranges).collect()
-    order = sorted(data, key=lambda d: (-d[1], d[0]))
-    expected_pos = {d[0]: i + 1 for i, d in enumerate(order)}
-    running, expected_cum = 0.0, {}
-    for d in order:
-        running += d[1]
-        expected_cum[d[0]] = running
-    assert {r.id: r.position for r in out} == expected_pos
-    assert all(abs(r.cum - expected_cum[r.id]) < 1e-9 for r in out)
+def test_global_position_spreads_tied_values(spark):
+    """Most rows share one value; positions still follow the whole order."""
+    rows = [(i, 1 if i % 10 else i) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(7)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # 500 rows would share one partition
+    try:
+        assert stored_in_order(df, order, "test").filter("v = 1").select("_part").distinct().count() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    out = global_position(df, order, running={"total": "v"}).orderBy("position").collect()
+    total = 0
+    for n, (r, (i, v)) in enumerate(zip(out, sorted(rows, key=lambda x: (-x[1], x[0])), strict=True), 1):
+        total += v
+        assert (r.id, r.position, r.total) == (i, n, total)
