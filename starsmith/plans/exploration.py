@@ -64,7 +64,7 @@ def approx_distinct_customers_by_market(spark: SparkSession, source_dir: str) ->
 
 
 def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_quantiles_by_category(star_lines(spark, source_dir))
+    return sales_quantiles_by_category(star_lines(spark, source_dir, products=True))
 
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stratified_sample_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = reporting_lines(staged_order_lines(spark, source_dir), extra=("row_ord",))
+    lines = reporting_lines(staged_order_lines(spark, source_dir), extra=("row_ord",), products=False, customers=False)
     return sample_lines(lines)

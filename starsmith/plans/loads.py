@@ -28,12 +28,9 @@ from starsmith.plans.retail import (
 from starsmith.plans.star import Fact, build_date_dimension, build_dimension, build_fact
 from starsmith.sources.extract import stage_extract
 from starsmith.sources.tables import read_source, work_root
-from starsmith.sources.warehouse import Warehouse, new_version
+from starsmith.sources.warehouse import Warehouse, applied_prefix, new_version
 
 ORDER_LINES = "order_lines"
-# The staged snapshot is read by every table of the star: modest row groups
-# let Spark split even a single large snapshot file across many tasks.
-SNAPSHOT_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024)}
 AUDIT_SCHEMA = "table_name string, rows_in bigint, rows_out bigint"
 
 
@@ -71,8 +68,7 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     if stage_once:
         # Count the source rows while the snapshot is written: no extra pass.
         seen = Observation("staged_rows")
-        staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version,
-                                      options=SNAPSHOT_OPTIONS)
+        staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version)
         rows_in = seen.get["n"]
         snap = spark.read.parquet(staged_path)
     else:
@@ -94,7 +90,8 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     if SALES.table in rows and rows[SALES.table] != rows_in:
         raise AssertionError(
             f"{SALES.table} holds {rows[SALES.table]} rows for {rows_in} source rows; not published")
-    warehouse.publish(version, {t: paths[t] for t in tables}, rows)
+    # A rebuilt table holds no deliveries: they can be loaded again.
+    warehouse.publish(version, {t: paths[t] for t in tables}, rows, forget=[applied_prefix(t) for t in tables])
     return [(t, rows_in, rows[t]) for t in tables]
 
 
@@ -242,14 +239,10 @@ def integrity_checks(staged: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     for t in [*naturals]:
         dim, key = tables[t], keys[t]
         k = F.col(key)
-        dense = dim.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(k).alias("d"),
-            F.max(k).alias("mx"), F.min(k).alias("mn"),
-        ).select(
-            (F.col("n") - F.col("d")
-             + F.when(F.col("mn") < 1, 1).otherwise(0) + F.greatest(F.col("mx") - F.col("n"), F.lit(0))
-             ).alias("v"))
+        rows = dim.agg(F.count(F.lit(1)).alias("n")).scalar()
+        sound = F.coalesce(k.between(F.lit(1), rows) & (F.col("n") == 1), F.lit(False))
+        dense = (dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                 .agg(F.coalesce(F.sum(F.when(~sound, F.col("n"))), F.lit(0)).alias("v")))
         checks.append(one(f"dense_keys:{t}", dense))
         extra = (dim.groupBy(*naturals[t]).agg(F.count(F.lit(1)).alias("n"))
                  .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")))
@@ -261,8 +254,9 @@ def integrity_checks(staged: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     for col in SALES.key_order:
         t, key = fk_targets[col]
         known = tables[t].select(F.col(key).alias("_k"))
-        vals = fact.where(F.col(col).isNotNull()).select(F.col(col).alias("_k"))
-        missing = vals.join(known, "_k", "left_anti").agg(F.count(F.lit(1)).alias("v"))
+        # Count each key first: the join then sees distinct keys, not fact rows.
+        vals = fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
+        missing = vals.join(known, "_k", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
         checks.append(one(f"foreign_key:{col}", missing))
 
     view = star_view(fact, tables, tables[CALENDAR.table])

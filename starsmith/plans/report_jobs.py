@@ -10,13 +10,15 @@ from starsmith.plans.loads import staged_order_lines
 from starsmith.plans.retail import reporting_lines
 
 
-def star_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The star's wide rows for the ``order_lines`` of ``source_dir``."""
-    return reporting_lines(staged_order_lines(spark, source_dir))
+def star_lines(spark: SparkSession, source_dir: str, *, products: bool = False,
+               customers: bool = False) -> DataFrame:
+    """The star's wide rows for the ``order_lines`` of ``source_dir``, with the
+    first-seen attributes of products and customers only where asked for."""
+    return reporting_lines(staged_order_lines(spark, source_dir), products=products, customers=customers)
 
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_sales_by_category(star_lines(spark, source_dir))
+    return reports.monthly_sales_by_category(star_lines(spark, source_dir, products=True))
 
 
 def sales_by_market_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def top_products_by_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_by_profit(star_lines(spark, source_dir))
+    return reports.top_products_by_profit(star_lines(spark, source_dir, products=True))
 
 
 def ship_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def yoy_growth_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_rank_in_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_rank_in_subcategory(star_lines(spark, source_dir))
+    return reports.product_rank_in_subcategory(star_lines(spark, source_dir, products=True))
 
 
 def running_sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.repeat_purchase_rate(star_lines(spark, source_dir))
+    return reports.repeat_purchase_rate(star_lines(spark, source_dir, customers=True))
 
 
 def interpurchase_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def pareto_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_pivot_month_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_pivot_month_segment(star_lines(spark, source_dir))
+    return reports.sales_pivot_month_segment(star_lines(spark, source_dir, customers=True))
 
 
 def rollup_sales_geography(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,11 +94,11 @@ def rollup_sales_geography(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cube_segment_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cube_segment_category(star_lines(spark, source_dir))
+    return reports.cube_segment_category(star_lines(spark, source_dir, products=True, customers=True))
 
 
 def sales_quantiles_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_quantiles_by_subcategory(star_lines(spark, source_dir))
+    return reports.sales_quantiles_by_subcategory(star_lines(spark, source_dir, products=True))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ STAR_VIEW_COLUMNS: tuple[str, ...] = (
 )
 
 
-def reporting_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def reporting_lines(staged: DataFrame, extra: tuple[str, ...] = (), *,
+                    products: bool = True, customers: bool = True) -> DataFrame:
     """The star view's rows computed straight from the staged extract.
 
     Joining the fact back to its dimensions returns, for each line, its own
@@ -164,7 +165,9 @@ def reporting_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     with 'N/A'), and the first-seen attributes of its product and customer.
     Only those two first-wins tables need building, so reports skip the
     surrogate keys and ten joins: two aggregates and two lookups remain.
-    ``extra`` staged columns (such as row_ord) are kept at the end.
+    ``extra`` staged columns (such as row_ord) are kept at the end. A report
+    that reads no product or no customer attributes passes False for them: that
+    lookup isn't planned, and its columns are absent.
     """
     prod = first_wins(
         staged, [F.col("product_id").alias("_pid")],
@@ -187,7 +190,10 @@ def reporting_lines(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
         F.col("profit").alias("ganancia"), F.col("shipping_cost").alias("costo_envio"),
         *extra,
     )
-    out = (lines.join(prod, lines.producto_ID.eqNullSafe(prod._pid), "left")
-           .join(cust, lines.cliente_ID.eqNullSafe(cust._cid), "left")
-           .withColumnRenamed("_region", "region"))
-    return out.select(*STAR_VIEW_COLUMNS, *extra)
+    out = lines
+    if products:
+        out = out.join(prod, lines.producto_ID.eqNullSafe(prod._pid), "left")
+    if customers:
+        out = out.join(cust, lines.cliente_ID.eqNullSafe(cust._cid), "left")
+    out = out.withColumnRenamed("_region", "region")
+    return out.select(*[c for c in STAR_VIEW_COLUMNS if c in out.columns], *extra)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.calendar import date_parts, month_name, postal_or_placeholder
 from starsmith.functions.missing import null_if_missing
+from starsmith.functions.parsing import parse_date as strict_date
 from starsmith.operators.keys import FIRST_ORDER, first_wins
 from starsmith.operators.lookups import lookup_key
 from starsmith.plans.loads import AUDIT_SCHEMA, ORDER_LINES, load_star, staged_order_lines, warehouse_for
@@ -203,9 +204,10 @@ def parse_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def truncate_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order dates read as timestamps and cut back to the calendar date."""
+    """Order dates read as timestamps and cut back to the calendar date. Text
+    that is no date fails the job."""
     raw = _raw(spark, source_dir)
-    ts = F.try_to_timestamp(null_if_missing(F.col("order_date")), F.lit("M/d/yyyy"))
+    ts = strict_date(null_if_missing(F.col("order_date")), "order_date").cast("timestamp")
     return raw.select("row_ord", ts.alias("order_ts"), ts.cast("date").alias("order_date"))
 
 

@@ -1,31 +1,42 @@
 """A warehouse folder of versioned tables with all-or-nothing publishing.
 
-Tables are written under new, never reused paths; readers only see a set once
-a commit record naming those paths is written. The commit record is one small
-JSON file written by Spark's committer, so it appears whole or not at all. A
-failed or stopped run leaves no commit, and readers keep the previous set.
+Tables are written under new, never reused paths; readers only see a set once a
+commit record naming those paths is there. Records are numbered in the order in
+which they are published. A run that wants to publish reads the latest record,
+applies its own changes to it and claims the next number; if another run was
+faster, it starts again from that run's record. So jobs may publish side by side,
+in any order, and none loses another's tables. A record appears whole or not at
+all, and a failed run leaves none.
 
 Layout under ``root``::
 
-    <table>/v=<version>/...       one folder per written version of a table
-    _commits/<version>/part-*     the table -> path manifest of each version
+    <table>/v=<version>/...     one folder per written version of a table
+    _commits/<number>.json      the table -> path manifest of each commit
 
-The latest commit wins. Old versions are left in place; removing them is an
-operator's decision, never done by a run.
+Old versions are left in place; removing them is an operator's decision, never
+done by a run.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMIT_SCHEMA = "version string, table_name string, path string, rows bigint"
+#: Runs in this process take turns, as local file systems can't refuse to replace a file.
+_ONE_AT_A_TIME = threading.Lock()
+
+
+def applied_prefix(table: str) -> str:
+    """What the names of all deliveries loaded into ``table`` start with."""
+    return f"_applied:{table}:"
+
 
 
 def new_version() -> str:
@@ -43,55 +54,57 @@ class Warehouse:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def _latest_commit(self) -> str | None:
-        """Folder of the newest complete commit, found by listing the commit
-        folder through the cluster's file system (no data is read)."""
+    def _hadoop(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(self.commits)
-        fs = folder.getFileSystem(conf)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _latest_commit(self) -> tuple[int, list[dict]]:
+        """Number and records of the newest commit; 0 and none if there is none."""
+        jvm, folder, fs = self._hadoop(self.commits)
         if not fs.exists(folder):
-            return None
-        done = [st.getPath().getName() for st in fs.listStatus(folder)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        return f"{self.commits}/{max(done)}" if done else None
-
-    def _read_commit(self, folder: str) -> list[dict]:
-        """The records of one commit: a few JSON lines, read straight from
-        the file system rather than through a Spark job."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(conf)
-        records = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if not name.startswith("part-"):
-                continue
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(st.getPath()), "UTF-8"))
+            return 0, []
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        last = max((n for n in names if n.endswith(".json") and n[0].isdigit()), default=None)
+        if last is None:
+            return 0, []
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, last))
+        try:
+            return int(last.removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _claim(self, number: int, records: list[dict]) -> bool:
+        """Publish ``records`` as commit ``number``; False if that number is taken."""
+        jvm, draft, fs = self._hadoop(f"{self.commits}/_draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(json.dumps(records).encode())
+        out.close()
+        final = jvm.org.apache.hadoop.fs.Path(f"{self.commits}/{number:020d}.json")
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_overwrite = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        with _ONE_AT_A_TIME:
+            if fs.exists(final):
+                fs.delete(draft, False)
+                return False
             try:
-                line = reader.readLine()
-                while line is not None:
-                    if line.strip():
-                        records.append(json.loads(line))
-                    line = reader.readLine()
-            finally:
-                reader.close()
-        return records
+                context.rename(draft, final, no_overwrite)
+            except Py4JJavaError:
+                if not fs.exists(final):
+                    raise
+                fs.delete(draft, False)
+                return False
+        return True
 
     def manifest(self) -> dict[str, tuple[list[str], int]]:
         """``table -> (paths, rows)`` of the latest published version. A table
         may span several paths when rows were appended."""
-        latest = self._latest_commit()
-        if latest is None:
-            return {}
-        rows = [SimpleNamespace(table_name=r["table_name"], path=r["path"], rows=int(r.get("rows") or 0))
-                for r in self._read_commit(latest)]
-        out: dict[str, tuple[list[str], int]] = {}
-        for r in rows:
-            paths, n = out.get(r.table_name, ([], 0))
-            out[r.table_name] = (sorted([*paths, r.path]), n + r.rows)
-        return out
+        return self._tables(self._latest_commit()[1])
+
+    @staticmethod
+    def _tables(records: list[dict]) -> dict[str, tuple[list[str], int]]:
+        return {r["table"]: (list(r["paths"]), int(r["rows"])) for r in records}
 
     def path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
@@ -122,26 +135,26 @@ class Warehouse:
 
     def publish(self, version: str, paths: Mapping[str, str], rows: Mapping[str, int],
                 keep_others: bool = True, appended: Mapping[str, str] | None = None,
-                ) -> dict[str, tuple[list[str], int]]:
+                forget: Sequence[str] = ()) -> dict[str, tuple[list[str], int]]:
         """Make ``paths`` the current tables in one commit.
 
         Tables not in ``paths`` keep their published version when
         ``keep_others`` is true. ``appended`` names, per table, a newly
         written path whose rows join the table's published ones, so existing
-        files are never rewritten; ``rows`` then counts the new rows.
+        files are never rewritten; ``rows`` then counts the new rows. Entries
+        whose name starts with one of ``forget`` are dropped.
         """
-        current = self.manifest() if keep_others else {}
-        current.update({t: ([p], rows[t]) for t, p in paths.items()})
-        for t, p in (appended or {}).items():
-            old_paths, old_rows = current.get(t, ([], 0))
-            current[t] = ([*old_paths, p], old_rows + rows[t])
-        records = []
-        for t, (ps, n) in sorted(current.items()):
-            # The row count is kept on the first path of a table; others carry 0.
-            records += [(version, t, p, int(n) if i == 0 else 0) for i, p in enumerate(ps)]
-        record = self.spark.createDataFrame(records, _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.commits}/{version}")
-        return current
+        while True:
+            number, records = self._latest_commit()
+            current = self._tables(records) if keep_others else {}
+            current = {t: e for t, e in current.items() if not any(t.startswith(f) for f in forget)}
+            current.update({t: ([p], rows[t]) for t, p in paths.items()})
+            for t, p in (appended or {}).items():
+                old_paths, old_rows = current.get(t, ([], 0))
+                current[t] = ([*old_paths, p], old_rows + rows[t])
+            entries = [{"version": version, "table": t, "paths": ps, "rows": int(n)} for t, (ps, n) in sorted(current.items())]
+            if self._claim(number + 1, entries):
+                return current
 
     def replace(self, tables: Mapping[str, DataFrame],
                 check: Iterable[tuple[str, int]] = ()) -> dict[str, int]:
