@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsmith.llm.stored import stored
 from starsmith.sources.tables import read_source
 
 #: A span has two sentences or more and this many words, or one very long sentence.
@@ -62,7 +63,9 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     that repeat a doc_id with the same text are cut alike."""
     all_spans = spans(docs)
     firsts = all_spans.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("_n"))
-    again = all_spans.join(firsts.filter("_n > 1").select("digest", "first"), "digest").filter(
+    # Stored, so that the join reads both sides freshly dealt and can split a passage that very many texts share.
+    repeated = stored(firsts.filter("_n > 1").select("digest", "first"), "repeated-spans")
+    again = all_spans.join(repeated, "digest").filter(
         F.struct("doc_id", "start") > F.col("first"))
     # At most one entry per sentence of the document.
     cut = again.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("_spans"))
