@@ -7,8 +7,9 @@ samples at equal places, so suffixes need comparing only within the bucket of a
 sample, and buckets with one member, most of them, are done at once.
 
 Neighbouring windows with the same sample at the same place form a stretch, in
-which no two windows can be equal. Stretches that are equal as a whole repeat in all their windows, so a thousand copies of a page are
-settled by one comparison. Only where a bucket holds different stretches, around
+which no two windows can be equal. Stretches that are equal as a whole repeat in
+all their windows, so a thousand copies of a page are settled by one comparison.
+Only where a bucket holds different stretches, around
 the edges of what repeats, are its windows ranked one by one; one stretch stands
 in for all that are equal to it.
 """
