@@ -2,7 +2,7 @@
 
 Every distinct set of word shingles has a signature of 48 coordinates, and is
 posted under each of them. Two sets with a similarity of 0.85 agree in 28 or more
-coordinates but for one pair in some hundred thousand, so two things can be
+coordinates but for about two pairs in a million, so two things can be
 skipped: a set that shares fewer coordinates than that with anyone, and, of each
 other set, all but its rarest coordinates: sets that agree in 28 must meet in
 one of those. Frequent coordinates, such as those of a notice that a million
