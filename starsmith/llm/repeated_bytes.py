@@ -9,9 +9,10 @@ sample, and buckets with one member, most of them, are done at once.
 Neighbouring windows with the same sample at the same place form a stretch, in
 which no two windows can be equal. Stretches that are equal as a whole repeat in
 all their windows, so a thousand copies of a page are settled by one comparison.
-Only where a bucket holds different stretches, around
-the edges of what repeats, are its windows ranked one by one; one stretch stands
-in for all that are equal to it.
+Only where a bucket holds different stretches, around the edges of what repeats,
+are they divided and compared again: first into short stretches, told apart by
+all that their windows have in common, then into single windows. One stretch
+stands in for all that are equal to it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from starsmith.sources.tables import read_source
 LENGTH = 200
 SAMPLE = 32
 
+#: Windows in the short stretches that unequal ones are divided into.
+SHORT = 16
+
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -67,8 +71,9 @@ def cover_samples(substrings: Substrings, size: int, length: int, sample: int) -
 
 
 def stretches(docs: DataFrame, length: int = LENGTH, sample: int = SAMPLE) -> DataFrame:
-    """(doc_id, start, windows, sample, content) of every stretch of windows."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
+    """(doc_id, start, windows, before, sample, content) of every stretch of
+    windows; ``before`` bytes lie between its start and its sample."""
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("before", pa.int32()),
                         ("sample", pa.int64()), ("content", pa.int64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,47 +95,97 @@ def stretches(docs: DataFrame, length: int = LENGTH, sample: int = SAMPLE) -> Da
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].take(pa.array(owner[begins] + first)),
                     pa.array((begins - offsets[owner[begins]]).astype(np.int32)), pa.array((ends - begins).astype(np.int32)),
+                    pa.array((places[begins].astype(np.int64) - begins).astype(np.int32)),
                     pa.array(samples[begins].view(np.int64)), pa.array(content.view(np.int64))], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(
-        found, "doc_id long, start int, windows int, sample long, content long")
+        found, "doc_id long, start int, windows int, before int, sample long, content long")
+
+
+def compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare stretches within the bucket of their sample: those not ``known``
+    to repeat that equal another one, and one of each kind where a bucket holds several."""
+    repeated = parts.groupBy("sample").count().filter("count > 1").select("sample")
+    parts = stored(parts.join(repeated, "sample", "left_semi"), "shared-stretches")
+    # Two stretches with one mark would both stand in for their kind, which changes no result.
+    mark = F.xxhash64("doc_id", "start")
+    kinds = stored(parts.groupBy("sample", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("known").alias("known"), F.min(mark).alias("first")), "stretch-kinds")
+    several = kinds.groupBy("sample").count().filter("count > 1").select("sample")
+    copied = kinds.filter("copies > 1").select("sample", "content")
+    chosen = kinds.join(several, "sample", "left_semi").select(
+        "sample", "content", "first", (F.col("known") | (F.col("copies") > 1)).alias("known"))
+    equal = parts.filter("not known").join(copied, ["sample", "content"], "left_semi")
+    unequal = parts.drop("known").join(chosen, ["sample", "content"]).filter(mark == F.col("first")).drop("first")
+    return equal.select("doc_id", "start", "windows"), unequal
+
+
+def with_bytes(docs: DataFrame, chosen: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(doc_id, start, windows, before, known, data): the ``chosen`` stretches with their bytes."""
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("before", pa.int32()),
+                        ("known", pa.bool_()), ("data", pa.binary())])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, parts in zip(*(batch[name] for name in ("doc_id", "text", "parts"))):
+                data = text.as_py().encode()
+                yield pa.RecordBatch.from_pylist([
+                    p | {"doc_id": doc_id.as_py(), "data": data[p["start"]:p["start"] + p["windows"] + length - 1]}
+                    for p in parts.as_py()], schema=schema)
+
+    parts = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "before", "known")).alias("parts"))
+    return docs.select("doc_id", "text").join(parts, "doc_id").mapInArrow(
+        found, "doc_id long, start int, windows int, before int, known boolean, data binary")
+
 
+def divided(pieces: DataFrame, width: int, length: int = LENGTH) -> DataFrame:
+    """Cut stretches with their bytes into stretches of at most ``width`` windows.
 
-def windows_of(docs: DataFrame, chosen: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, start, sample, content, known) of each window in the ``chosen`` stretches."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("sample", pa.int64()), ("content", pa.int64()), ("known", pa.bool_())])
+    The cuts lie at fixed distances from the old sample, so equal windows come
+    into equal places again. The new sample is all that the windows between two
+    cuts have in common. ``piece`` is the start of the stretch that was cut.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int32()), ("windows", pa.int32()),
+                        ("before", pa.int32()), ("known", pa.bool_()), ("sample", pa.int64()), ("content", pa.int64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, parts in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["parts"].to_pylist()):
-                substrings = Substrings(np.frombuffer(text.encode(), dtype=np.uint8))
-                sizes = [p["windows"] for p in parts]
-                spread = lambda name, kind: np.repeat(np.array([p[name] for p in parts], dtype=kind), sizes)
-                at = np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in parts])
+            for first, last, data, offsets in slices(batch["data"]):
+                rows = batch.slice(first, last - first)
+                windows, before, start = (rows[name].to_numpy() for name in ("windows", "before", "start"))
+                substrings = Substrings(data)
+                owner = np.repeat(np.arange(len(rows)), windows)
+                inner = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+                cut = (before[owner] - inner) // width
+                begins = np.flatnonzero(np.append(True, (cut[1:] != cut[:-1]) | (owner[1:] != owner[:-1])))
+                sizes = np.diff(np.append(begins, len(owner)))
+                owner, inner, cut = owner[begins], inner[begins], cut[begins]
+                at = offsets[owner] + inner
+                common = offsets[owner] + before[owner] - cut * width
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32)), pa.array(spread("sample", np.int64)),
-                    pa.array(substrings.hashed(at, at + length).view(np.int64)), pa.array(spread("known", bool))], schema=schema)
+                    rows["doc_id"].take(pa.array(owner)), pa.array(start[owner]), pa.array((start[owner] + inner).astype(np.int32)),
+                    pa.array(sizes.astype(np.int32)), pa.array((before[owner] - inner).astype(np.int32)),
+                    rows["known"].take(pa.array(owner)),
+                    pa.array(substrings.hashed(common, common + length - width + 1).view(np.int64)),
+                    pa.array(substrings.hashed(at, at + sizes + length - 1).view(np.int64))], schema=schema)
 
-    parts = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "sample", "known")).alias("parts"))
-    return docs.select("doc_id", "text").join(parts, "doc_id").mapInArrow(
-        found, "doc_id long, start int, sample long, content long, known boolean")
+    return pieces.mapInArrow(found, "doc_id long, piece int, start int, windows int, before int, known boolean, "
+                                    "sample long, content long")
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, windows): runs of places from which ``length`` bytes also start elsewhere."""
-    every = stored(stretches(docs, length), "stretches")
-    kinds = every.groupBy("sample", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
-    kinds = stored(kinds, "stretch-kinds")
-    buckets = kinds.groupBy("sample").agg(F.sum("copies").alias("members"), F.count(F.lit(1)).alias("kinds"))
-    shared = kinds.join(buckets.filter("members > 1"), "sample")
-    placed = stored(every.join(shared, ["sample", "content"]), "shared-stretches")
-    equal = placed.filter("copies > 1").select("doc_id", "start", "windows")
-    ranked = placed.filter((F.col("kinds") > 1) & (F.struct("doc_id", "start") == F.col("first")))
-    windows = stored(windows_of(docs, ranked.withColumn("known", F.col("copies") > 1), length), "windows")
-    again = windows.groupBy("sample", "content").count().filter("count > 1").select("sample", "content")
-    single = windows.filter("not known").join(again, ["sample", "content"]).select("doc_id", "start", F.lit(1).alias("windows"))
-    return equal.unionByName(single)
+    every = stored(stretches(docs, length).withColumn("known", F.lit(False)), "stretches")
+    equal, unequal = compared(every)
+    pieces = stored(with_bytes(docs, unequal, length), "unequal-stretches")
+    equal_short, unequal_short = compared(divided(pieces, SHORT, length))
+    inside = F.substring("data", F.col("start") - F.col("piece") + 1, F.col("windows") + length - 1)
+    short = unequal_short.join(pieces.select("doc_id", F.col("start").alias("piece"), "data"), ["doc_id", "piece"])
+    single = stored(divided(short.withColumn("data", inside), 1, length).select("doc_id", "start", "windows", "known", "content"),
+                    "windows")
+    again = single.groupBy("content").count().filter("count > 1").select("content")
+    equal_single = single.filter("not known").join(again, "content", "left_semi").select("doc_id", "start", "windows")
+    return equal.unionByName(equal_short).unionByName(equal_single)
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
