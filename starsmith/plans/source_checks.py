@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsmith.operators.quality import attribute_conflicts, duplicate_groups, missing_profile
 from starsmith.plans.loads import AUDIT_SCHEMA, ORDER_LINES, load_star, staged_order_lines
 from starsmith.plans.retail import SALES, TABLES, sales_fact
-from starsmith.sources.csv_lines import header_drift, typed_records
+from starsmith.sources.csv_lines import csv_headers, header_drift, typed_records
 from starsmith.sources.extract import SOURCE_COLUMNS
 from starsmith.sources.tables import read_source, work_root
 from starsmith.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def unresolved_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each CSV file's header against the required column names."""
-    return header_drift(read_source(spark, source_dir, CSV_LINES))
+    return header_drift(csv_headers(read_source(spark, source_dir, CSV_LINES)))
 
 
 def ingest_csv_extract(spark: SparkSession, source_dir: str) -> DataFrame:

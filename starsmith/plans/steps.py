@@ -30,8 +30,8 @@ from starsmith.plans.retail import (
     product_table,
 )
 from starsmith.plans.star import build_dimension, observed_dates
-from starsmith.sources.csv_lines import csv_fields, csv_records
-from starsmith.sources.extract import CSV_HEADERS
+from starsmith.sources.csv_lines import text_records
+from starsmith.sources.extract import CSV_HEADERS, SOURCE_COLUMNS
 from starsmith.sources.tables import read_source, work_root
 from starsmith.sources.warehouse import Warehouse
 
@@ -49,15 +49,8 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_csv_latin1(spark: SparkSession, source_dir: str) -> DataFrame:
     """The CSV files' records as text, columns found by header name, in file
     order: file, record number and the 24 fields, untyped."""
-    records = csv_records(read_source(spark, source_dir, "extract_csv_lines"))
-    headers = records.where(F.col("record_seq") == 1).select(
-        F.col("file_name").alias("_hf"), csv_fields(F.col("text")).alias("_h"))
-    data = records.where(F.col("record_seq") > 1).select(
-        "file_name", (F.col("record_seq") - 1).cast("bigint").alias("record_no"),
-        csv_fields(F.col("text")).alias("_f"))
-    joined = data.join(headers, data.file_name == headers._hf)
-    return joined.select("file_name", "record_no", *[
-        F.element_at("_f", F.array_position("_h", F.lit(h)).cast("int")).alias(h) for h in CSV_HEADERS])
+    records = text_records(read_source(spark, source_dir, "extract_csv_lines"))
+    return records.withColumnsRenamed(dict(zip(SOURCE_COLUMNS, CSV_HEADERS)))
 
 
 def scan_typed_nulls(spark: SparkSession, source_dir: str) -> DataFrame:

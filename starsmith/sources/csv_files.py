@@ -37,6 +37,8 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], *, multiline:
     read as one split)."""
     reader = (spark.read.option("header", True).option("encoding", encoding)
               .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+              # Without all columns the reader cannot tell a short record from a whole one.
+              .option("columnPruning", False)
               .option("multiLine", multiline).option("inferSchema", False))
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     scanned = raw.select(

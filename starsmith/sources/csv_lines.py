@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.missing import MISSING_TOKENS
 from starsmith.functions.parsing import DEFAULT_DATE_FORMAT
+from starsmith.operators.ordered import stored
 from starsmith.operators.sequences import prefix_sum
-from starsmith.sources.extract import CSV_HEADERS, SOURCE_COLUMNS, typed_field
+from starsmith.sources.extract import CSV_HEADERS, SOURCE_COLUMNS, stage_extract
 
-# A comma followed by an even number of quotes up to the end of the record
-# lies outside quotes.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields; Latin-1 text has no such character.
+_BREAK = "\ue000"
 
 
 class CsvFormatError(ValueError):
@@ -40,10 +40,20 @@ def _unquote(f: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
+def _quotes(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one CSV record: split on commas outside double quotes,
-    enclosing quotes removed, doubled quotes turned into one; white space kept."""
-    return F.transform(F.split(record, _FIELD_SEPARATOR, -1), _unquote)
+    enclosing quotes removed, doubled quotes turned into one; white space kept.
+
+    Cut at its quotes, every other part of a record lies outside them, so the
+    work grows with the record's length alone.
+    """
+    parts = F.transform(F.split(record, '"', -1), lambda part, n: F.when(
+        n % 2 == 0, F.replace(part, F.lit(","), F.lit(_BREAK))).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, '"'), _BREAK, -1), _unquote)
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
@@ -54,8 +64,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     joined to the record it continues, with a line break.
     """
     text = lines.select("file_name", "line_no", decode_latin1(F.col("line")).alias("text"))
-    quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    before = prefix_sum(text, ["file_name"], "line_no", quotes, "_quotes_before", inclusive=False)
+    before = prefix_sum(text, ["file_name"], "line_no", _quotes(F.col("text")), "_quotes_before", inclusive=False)
     starts = before.withColumn("_start", (F.col("_quotes_before") % 2) == 0)
     kept = starts.where(~(F.col("_start") & (F.col("text") == "")))
     seq = prefix_sum(kept, ["file_name"], "line_no", F.col("_start").cast("int"), "record_seq")
@@ -66,19 +75,19 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 
 def csv_headers(lines: DataFrame) -> DataFrame:
-    """Header fields of each file: line 1, decoded and split like a record."""
-    first = lines.where(F.col("line_no") == 1)
+    """Header fields of each file: its first line that is not blank."""
+    first = lines.where(F.length("line") > 0).groupBy("file_name").agg(F.min_by("line", "line_no").alias("line"))
     return first.select("file_name", csv_fields(decode_latin1(F.col("line"))).alias("header"))
 
 
-def header_drift(lines: DataFrame, required: Sequence[str] = CSV_HEADERS) -> DataFrame:
-    """Per file: field count, extra names (header order), missing required
+def header_drift(headers: DataFrame, required: Sequence[str] = CSV_HEADERS) -> DataFrame:
+    """Per file of ``headers`` (file_name, header): field count, extra names (header order), missing required
     names (listed order) and whether present required names keep that order."""
     req = F.array(*[F.lit(r) for r in required])
     h = F.col("header")
     present_in_order = F.filter(req, lambda r: F.array_contains(h, r))
     positions = F.transform(present_in_order, lambda r: F.array_position(h, r))
-    return csv_headers(lines).select(
+    return headers.select(
         "file_name",
         F.size(h).cast("bigint").alias("columns"),
         F.filter(h, lambda x: ~F.array_contains(req, x)).alias("extra_columns"),
@@ -87,44 +96,56 @@ def header_drift(lines: DataFrame, required: Sequence[str] = CSV_HEADERS) -> Dat
     )
 
 
-def check_headers(lines: DataFrame, required: Sequence[str] = CSV_HEADERS) -> None:
+def check_headers(headers: DataFrame, required: Sequence[str] = CSV_HEADERS) -> None:
     """Fail naming every file and required column that its header lacks.
 
     Collects at most one row per file (the headers), never data rows.
     """
-    bad = (header_drift(lines, required).where(F.size("missing_columns") > 0)
+    bad = (header_drift(headers, required).where(F.size("missing_columns") > 0)
            .select("file_name", "missing_columns").collect())
     if bad:
         detail = "; ".join(f"{r.file_name}: {', '.join(r.missing_columns)}" for r in bad)
         raise CsvFormatError(f"CSV header lacks required column(s): {detail}")
 
 
-def typed_records(lines: DataFrame, *, date_format: str = DEFAULT_DATE_FORMAT,
-                  tokens: Sequence[str] = MISSING_TOKENS, check: bool = True) -> DataFrame:
-    """Typed order lines from CSV lines, matched to columns by header name.
+def check_quotes(lines: DataFrame) -> None:
+    """Fail naming every file in which a quoted field never ends: it would
+    make one record of the rest of the file. Collects one row per such file."""
+    quotes = lines.groupBy("file_name").agg(F.sum(_quotes(decode_latin1(F.col("line")))).alias("quotes"))
+    bad = sorted(r.file_name for r in quotes.where("quotes % 2 = 1").select("file_name").collect())
+    if bad:
+        raise CsvFormatError(f"CSV file has a quoted field that never ends: {', '.join(bad)}")
 
-    Returns ``file_name``, ``record_no`` (data records from 1), then the 24
-    fields staged like the extract. A record whose field count differs from
-    its header's fails the job, naming file and record.
+
+def text_records(lines: DataFrame) -> DataFrame:
+    """Data records of CSV lines as text: ``file_name``, ``record_no`` (from
+    1), then the 24 fields under their names, matched by header name.
+
+    Records are put together once and stored. Fails naming the file when a
+    required column is absent or a quoted field never ends, and naming file
+    and record when a record's field count differs from its header's.
     """
-    if check:
-        check_headers(lines)
-    records = csv_records(lines)
-    headers = records.where(F.col("record_seq") == 1).select(
-        F.col("file_name").alias("_hf"), csv_fields(F.col("text")).alias("_header"))
+    check_quotes(lines)
+    records = stored(csv_records(lines), "csv-records")
+    headers = records.where(F.col("record_seq") == 1).select("file_name", csv_fields(F.col("text")).alias("header"))
+    check_headers(headers)
     data = records.where(F.col("record_seq") > 1).select(
         "file_name", (F.col("record_seq") - 1).cast("bigint").alias("record_no"),
         csv_fields(F.col("text")).alias("_fields"))
-    joined = data.join(headers, data.file_name == headers._hf)
+    joined = data.join(headers, "file_name")
     ragged = F.raise_error(F.concat(
         F.lit("CSV record has "), F.size("_fields").cast("string"), F.lit(" fields, header has "),
-        F.size("_header").cast("string"), F.lit(": file "), F.col("file_name"),
+        F.size("header").cast("string"), F.lit(": file "), F.col("file_name"),
         F.lit(", record "), F.col("record_no").cast("string")))
     checked = joined.withColumn(
-        "_fields", F.when(F.size("_fields") == F.size("_header"), F.col("_fields")).otherwise(ragged))
-    tokens = tuple(tokens)
-    out = []
-    for header, name in zip(CSV_HEADERS, SOURCE_COLUMNS):
-        raw = F.element_at(F.col("_fields"), F.array_position(F.col("_header"), F.lit(header)).cast("int"))
-        out.append(typed_field(name, raw, strict=True, date_format=date_format, tokens=tokens).alias(name))
-    return checked.select("file_name", "record_no", *out)
+        "_fields", F.when(F.size("_fields") == F.size("header"), F.col("_fields")).otherwise(ragged))
+    return checked.select("file_name", "record_no", *[
+        F.element_at("_fields", F.array_position("header", F.lit(header)).cast("int")).alias(name)
+        for header, name in zip(CSV_HEADERS, SOURCE_COLUMNS)])
+
+
+def typed_records(lines: DataFrame, *, date_format: str = DEFAULT_DATE_FORMAT,
+                  tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Typed order lines from CSV lines: ``text_records`` staged like the extract."""
+    return stage_extract(text_records(lines), order_col="record_no", keep=("file_name",),
+                         date_format=date_format, tokens=tokens).select("file_name", "record_no", *SOURCE_COLUMNS)

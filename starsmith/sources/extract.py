@@ -78,12 +78,6 @@ def parsed_field(name: str, v: Column, *, strict: bool, date_format: str) -> Col
     return v
 
 
-def typed_field(name: str, raw: Column, *, strict: bool, date_format: str,
-                tokens: Iterable[str]) -> Column:
-    """One raw source field: tokens to null, then parsed to its staged type."""
-    return parsed_field(name, null_if_missing(raw, tokens), strict=strict, date_format=date_format)
-
-
 def stage_extract(
     raw: DataFrame,
     *,
