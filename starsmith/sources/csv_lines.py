@@ -58,20 +58,27 @@ def csv_fields(record: Column) -> Column:
 
 def csv_records(lines: DataFrame) -> DataFrame:
     """Records of CSV files given as lines: ``file_name``, ``record_seq``
-    (1 for the header, counting non-blank records), ``text``.
+    (1 for the header, counting non-blank records), ``text``, ``unended``.
 
     Blank lines outside quotes are skipped; a line inside a quoted field is
-    joined to the record it continues, with a line break.
+    joined to the record it continues, with a line break. Where a quoted field
+    never ends, the record would hold the rest of its file: it is marked
+    ``unended`` and its text is its first line alone.
     """
     text = lines.select("file_name", "line_no", decode_latin1(F.col("line")).alias("text"))
     before = prefix_sum(text, ["file_name"], "line_no", _quotes(F.col("text")), "_quotes_before", inclusive=False)
     starts = before.withColumn("_start", (F.col("_quotes_before") % 2) == 0)
-    kept = starts.where(~(F.col("_start") & (F.col("text") == "")))
+    ends = starts.groupBy("file_name").agg(
+        F.max(F.when(F.col("_start"), F.col("line_no"))).alias("_last"), (F.sum(_quotes(F.col("text"))) % 2 == 1).alias("_odd"))
+    unended = ends.where("_odd").select("file_name", "_last")
+    kept = (starts.where(~(F.col("_start") & (F.col("text") == ""))).join(unended, "file_name", "left")
+            .where(F.col("_last").isNull() | (F.col("line_no") <= F.col("_last")))
+            .withColumn("_unended", F.coalesce(F.col("line_no") == F.col("_last"), F.lit(False))))
     seq = prefix_sum(kept, ["file_name"], "line_no", F.col("_start").cast("int"), "record_seq")
     grouped = seq.groupBy("file_name", "record_seq").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
+        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"), F.max("_unended").alias("unended"))
     return grouped.select("file_name", "record_seq",
-                          F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
+                          F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"), "unended")
 
 
 def csv_headers(lines: DataFrame) -> DataFrame:
@@ -108,15 +115,29 @@ def check_headers(headers: DataFrame, required: Sequence[str] = CSV_HEADERS) ->
         raise CsvFormatError(f"CSV header lacks required column(s): {detail}")
 
 
-def check_quotes(lines: DataFrame) -> None:
-    """Fail naming every file in which a quoted field never ends: it would
-    make one record of the rest of the file. Collects one row per such file."""
-    quotes = lines.groupBy("file_name").agg(F.sum(_quotes(decode_latin1(F.col("line")))).alias("quotes"))
-    bad = sorted(r.file_name for r in quotes.where("quotes % 2 = 1").select("file_name").collect())
+def check_ended(records: DataFrame) -> None:
+    """Fail naming every file in which a quoted field never ends. Collects one row per such file."""
+    bad = sorted(r.file_name for r in records.where("unended").select("file_name").collect())
     if bad:
         raise CsvFormatError(f"CSV file has a quoted field that never ends: {', '.join(bad)}")
 
 
+def records_with_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(file_name, header) per file, and the data records (file_name,
+    record_no from 1, unended, fields, header) of stored ``records``."""
+    headers = records.where(F.col("record_seq") == 1).select("file_name", csv_fields(F.col("text")).alias("header"))
+    data = records.where(F.col("record_seq") > 1).select(
+        "file_name", (F.col("record_seq") - 1).cast("bigint").alias("record_no"), "unended",
+        csv_fields(F.col("text")).alias("fields"))
+    return headers, data.join(headers, "file_name")
+
+
+def named_fields() -> list[Column]:
+    """The 24 fields of a record with its header, matched by name; null where the record is too short."""
+    return [F.get("fields", F.array_position("header", F.lit(header)).cast("int") - 1).alias(name)
+            for header, name in zip(CSV_HEADERS, SOURCE_COLUMNS)]
+
+
 def text_records(lines: DataFrame) -> DataFrame:
     """Data records of CSV lines as text: ``file_name``, ``record_no`` (from
     1), then the 24 fields under their names, matched by header name.
@@ -125,23 +146,16 @@ def text_records(lines: DataFrame) -> DataFrame:
     required column is absent or a quoted field never ends, and naming file
     and record when a record's field count differs from its header's.
     """
-    check_quotes(lines)
     records = stored(csv_records(lines), "csv-records")
-    headers = records.where(F.col("record_seq") == 1).select("file_name", csv_fields(F.col("text")).alias("header"))
+    headers, data = records_with_headers(records)
     check_headers(headers)
-    data = records.where(F.col("record_seq") > 1).select(
-        "file_name", (F.col("record_seq") - 1).cast("bigint").alias("record_no"),
-        csv_fields(F.col("text")).alias("_fields"))
-    joined = data.join(headers, "file_name")
+    check_ended(records)
     ragged = F.raise_error(F.concat(
-        F.lit("CSV record has "), F.size("_fields").cast("string"), F.lit(" fields, header has "),
+        F.lit("CSV record has "), F.size("fields").cast("string"), F.lit(" fields, header has "),
         F.size("header").cast("string"), F.lit(": file "), F.col("file_name"),
         F.lit(", record "), F.col("record_no").cast("string")))
-    checked = joined.withColumn(
-        "_fields", F.when(F.size("_fields") == F.size("header"), F.col("_fields")).otherwise(ragged))
-    return checked.select("file_name", "record_no", *[
-        F.element_at("_fields", F.array_position("header", F.lit(header)).cast("int")).alias(name)
-        for header, name in zip(CSV_HEADERS, SOURCE_COLUMNS)])
+    checked = data.withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")).otherwise(ragged))
+    return checked.select("file_name", "record_no", *named_fields())
 
 
 def typed_records(lines: DataFrame, *, date_format: str = DEFAULT_DATE_FORMAT,
