@@ -1,9 +1,9 @@
-"""Market-basket mining over orders with Spark's parallel FP-growth.
+"""Market-basket mining over orders.
 
-A basket is the set of distinct non-null product ids of one order. FP-growth
-(``pyspark.ml.fpm.FPGrowth``) grows frequent item sets from per-item
-conditional trees spread over the cluster, instead of emitting every pair of
-products within each order.
+A basket is the set of distinct non-null product ids of one order. Pairs are
+counted within each order, which holds a handful of products. Larger sets and
+rules come from Spark's parallel FP-growth (``pyspark.ml.fpm.FPGrowth``), which
+grows them from per-item conditional trees spread over the cluster.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsmith.plans.loads import staged_order_lines
 from starsmith.plans.report_jobs import star_lines
 
 
@@ -44,11 +45,42 @@ def frequent_sets(lines: DataFrame, min_count: int | None = None) -> DataFrame:
                        F.col("freq").cast("bigint").alias("support"))
 
 
-def pairs_bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Product pairs (item_a < item_b) in at least ``min_orders`` baskets."""
-    sets = frequent_sets(lines, min_orders).where(F.col("size") == 2)
-    return sets.select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"),
-                       F.col("support").alias("orders"))
+def pairs_in_baskets(bought: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Product pairs (item_a < item_b) in at least ``min_orders`` baskets of
+    ``bought`` (distinct orden_ID, producto_ID). Products in fewer baskets are
+    in no such pair and are left out before pairing."""
+    often = bought.groupBy("producto_ID").count().where(F.col("count") >= min_orders).select("producto_ID")
+    baskets = bought.join(often, "producto_ID", "left_semi").groupBy("orden_ID").agg(
+        F.array_sort(F.collect_list("producto_ID")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("_at", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+
+
+def products_in_orders(lines: DataFrame) -> DataFrame:
+    """Distinct (orden_ID, producto_ID) of ``lines``, nulls left out."""
+    return lines.select("orden_ID", "producto_ID").dropna().distinct()
+
+
+def recommendations(purchases: DataFrame, most: int = 5, min_orders: int = 3) -> DataFrame:
+    """Up to ``most`` products for each customer of ``purchases`` (cliente_ID,
+    orden_ID, producto_ID) among those that it has not bought.
+
+    A product scores the highest confidence of any rule from a product that
+    the customer has bought: the share of that product's baskets that hold
+    both. Ties go to the smaller id.
+    """
+    bought = products_in_orders(purchases)
+    pairs = pairs_in_baskets(bought, min_orders)
+    both = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "orders"))
+    sizes = bought.groupBy(F.col("producto_ID").alias("item_a")).agg(F.count(F.lit(1)).alias("baskets"))
+    confidence = both.join(sizes, "item_a").select("item_a", "item_b", (F.col("orders") / F.col("baskets")).alias("score"))
+    owned = purchases.select("cliente_ID", F.col("producto_ID").alias("item_a")).dropna().distinct()
+    scored = owned.join(confidence, "item_a").groupBy("cliente_ID", "item_b").agg(F.max("score").alias("score"))
+    fresh = scored.join(owned.withColumnRenamed("item_a", "item_b"), ["cliente_ID", "item_b"], "left_anti")
+    best = Window.partitionBy("cliente_ID").orderBy(F.desc("score"), "item_b")
+    return fresh.withColumn("position", F.row_number().over(best).cast("bigint")).where(F.col("position") <= most).select(
+        F.col("cliente_ID").alias("customer_id"), "position", F.col("item_b").alias("product_id"), "score")
 
 
 def rules(lines: DataFrame, min_confidence: float = 0.2, min_count: int | None = None) -> DataFrame:
@@ -65,7 +97,15 @@ def rules(lines: DataFrame, min_confidence: float = 0.2, min_count: int | None =
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pairs_bought_together(star_lines(spark, source_dir))
+    """Product pairs bought together in at least three orders."""
+    return pairs_in_baskets(products_in_orders(star_lines(spark, source_dir)))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five products that each customer has not bought, by what orders combine."""
+    lines = staged_order_lines(spark, source_dir)
+    return recommendations(lines.select(F.col("customer_id").alias("cliente_ID"), F.col("order_id").alias("orden_ID"),
+                                        F.col("product_id").alias("producto_ID")))
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,3 +114,9 @@ def test_sample_is_reproducible_and_proportional(spark, sf01):
     kept = Counter(r[0] for r in first)
     for m, total in markets.items():
         assert abs(kept.get(m, 0) - 0.01 * total) <= max(10, 0.3 * 0.01 * total)
+
+
+def test_recommendations_match_sql(spark, sf01):
+    expected = rows_of_sql(duck(sf01), statement("product_recommendations"))
+    assert expected
+    assert_same_rows(rows_of_spark(baskets.product_recommendations(spark, sf01)), expected)
