@@ -70,7 +70,7 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
         seen = Observation("staged_rows")
         staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version)
         rows_in = seen.get["n"]
-        snap = spark.read.parquet(staged_path)
+        snap = warehouse.read(staged_path)
     else:
         snap = staged
         rows_in = snap.count()
@@ -81,7 +81,7 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
         futures = {t: pool.submit(warehouse.write, t, plans[t], version) for t in dims_needed}
         paths = {t: f.result() for t, f in futures.items()}
     if SALES.table in tables:
-        stored = {t: spark.read.parquet(p) for t, p in paths.items()}
+        stored = {t: warehouse.read(p) for t, p in paths.items()}
         fact = build_fact(snap, fact_spec, stored, stored[CALENDAR.table])
         paths[SALES.table] = warehouse.write(SALES.table, fact, version)
     with ThreadPoolExecutor(max_workers=len(paths)) as pool:
@@ -208,7 +208,7 @@ def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, work_root(spark, source_dir, "audited"))
     load_star(spark, staged, wh, TABLES)
     tables = {t: wh.table(t) for t in TABLES}
-    return integrity_checks(spark.read.parquet(_staged_path(wh)), tables)
+    return integrity_checks(wh.read(_staged_path(wh)), tables)
 
 
 def _staged_path(wh: Warehouse) -> str:

@@ -18,7 +18,7 @@ from starsmith.plans.loads import load_star, staged_order_lines
 from starsmith.plans.retail import CALENDAR, SALES
 from starsmith.plans.star import build_fact
 from starsmith.sources.tables import read_source, work_root
-from starsmith.sources.warehouse import Warehouse, new_version
+from starsmith.sources.warehouse import Warehouse, applied_prefix, new_version
 
 DIMENSIONS = (*(d.table for d in SALES.dimensions), CALENDAR.table)
 REJECTED = "rejected_lines"
@@ -31,9 +31,12 @@ def traced_fact(lines: DataFrame, dims: dict[str, DataFrame], delivery: int) ->
 
 
 def first_load(staged: DataFrame, wh: Warehouse) -> None:
-    """Build the dimensions and the fact from the extract, as delivery 0."""
+    """Build the dimensions and the fact anew from the extract, as delivery 0.
+    Deliveries loaded before can be loaded again."""
     load_star(wh.spark, staged, wh, DIMENSIONS)
-    wh.replace({SALES.table: traced_fact(staged, {t: wh.table(t) for t in DIMENSIONS}, 0)})
+    version = new_version()
+    path = wh.write(SALES.table, traced_fact(staged, {t: wh.table(t) for t in DIMENSIONS}, 0), version)
+    wh.publish(version, {SALES.table: path}, {SALES.table: wh.count(path)}, forget=[applied_prefix(SALES.table), REJECTED])
 
 
 def load_delivery(raw: DataFrame, wh: Warehouse, delivery: int) -> None:
@@ -47,7 +50,7 @@ def load_delivery(raw: DataFrame, wh: Warehouse, delivery: int) -> None:
     version = new_version()
     dims = {t: wh.table(t) for t in DIMENSIONS}
     added = {t: wh.write(t, df, version) for t, df in extend_dimensions(dims, valid).items()}
-    extended = {t: dims[t].unionByName(wh.spark.read.format(wh.fmt).load(p)) for t, p in added.items()}
+    extended = {t: dims[t].unionByName(wh.read(p)) for t, p in added.items()}
     added[SALES.table] = wh.write(SALES.table, traced_fact(valid, extended, delivery), version)
     added[REJECTED] = wh.write(REJECTED, rejected.withColumn("delivery", F.lit(delivery)), version)
     rows = {t: wh.count(p) for t, p in added.items()}
@@ -63,3 +66,15 @@ def warehouse_load_deliveries(spark: SparkSession, source_dir: str) -> DataFrame
     for number, name in enumerate((DELIVERY, SECOND_DELIVERY), 1):
         load_delivery(read_source(spark, source_dir, name), wh, number)
     return wh.table(SALES.table)
+
+
+def warehouse_table_format(spark: SparkSession, source_dir: str, fmt: str = "orc") -> DataFrame:
+    """Rows of each table after a refresh and after a delivery, in a warehouse
+    whose tables are all stored as ``fmt``."""
+    wh = Warehouse(spark, work_root(spark, source_dir, f"tables_as_{fmt}"), fmt)
+    first_load(staged_order_lines(spark, source_dir), wh)
+    tables = (*DIMENSIONS, SALES.table)
+    refreshed = {t: wh.table(t).count() for t in tables}
+    load_delivery(read_source(spark, source_dir, DELIVERY), wh, 1)
+    return spark.createDataFrame([(t, refreshed[t], wh.table(t).count()) for t in tables],
+                                 "table_name string, rows_refresh long, rows_loaded long")

@@ -29,6 +29,9 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+#: Formats that keep every column type of the stored tables.
+FORMATS = ("parquet", "orc")
+
 #: Runs in this process take turns, as local file systems can't refuse to replace a file.
 _ONE_AT_A_TIME = threading.Lock()
 
@@ -50,6 +53,10 @@ class Warehouse:
     root: str
     fmt: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.fmt not in FORMATS:
+            raise ValueError(f"unknown table format {self.fmt}; choose one of {', '.join(FORMATS)}")
+
     @property
     def commits(self) -> str:
         return f"{self.root}/_commits"
@@ -131,7 +138,11 @@ class Warehouse:
         return path
 
     def count(self, path: str) -> int:
-        return self.spark.read.format(self.fmt).load(path).count()
+        return self.read(path).count()
+
+    def read(self, path: str) -> DataFrame:
+        """What ``write`` stored under ``path``."""
+        return self.spark.read.format(self.fmt).load(path)
 
     def publish(self, version: str, paths: Mapping[str, str], rows: Mapping[str, int],
                 keep_others: bool = True, appended: Mapping[str, str] | None = None,
