@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsmith.operators.ordered import stored, stored_in_order, with_rank
 from starsmith.operators.ranking import global_position, range_splits
 
 
@@ -104,10 +105,21 @@ def yoy_growth_by_market(lines: DataFrame) -> DataFrame:
 
 
 def product_rank_in_subcategory(lines: DataFrame) -> DataFrame:
+    """Dense rank of each product's sales in its sub-category, highest first.
+
+    The distinct totals are ranked along one stored order, so a sub-category
+    that holds most products is spread over many tasks.
+    """
     per_product = (lines.groupBy("subcategoria", "producto_ID").agg(F.sum("monto_ventas").alias("sales"))
                    .where(F.col("sales").isNotNull()))
-    w = Window.partitionBy("subcategoria").orderBy(F.col("sales").desc())
-    return per_product.withColumn("sales_rank", F.dense_rank().over(w).cast("bigint"))
+    # Stored, as sums of doubles can differ in their last digits when computed again.
+    per_product = stored(per_product, "product-sales")
+    totals = per_product.select("subcategoria", "sales").distinct()
+    ordered = stored_in_order(totals, [F.col("subcategoria"), F.col("sales").desc()], "product-sales-order")
+    ranks = with_rank(ordered, "_rank", ["subcategoria"]).select(
+        F.col("subcategoria").alias("_sub"), F.col("sales").alias("_sales"), (F.col("_rank") + 1).cast("bigint").alias("sales_rank"))
+    same = F.col("subcategoria").eqNullSafe(F.col("_sub")) & (F.col("sales") == F.col("_sales"))
+    return per_product.join(ranks, same).select("subcategoria", "producto_ID", "sales", "sales_rank")
 
 
 def _daily_sales(lines: DataFrame) -> DataFrame:
