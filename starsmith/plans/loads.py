@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.calendar import postal_or_placeholder
 from starsmith.functions.parsing import DEFAULT_DATE_FORMAT
+from starsmith.operators import ordered
 from starsmith.plans.retail import (
     CALENDAR,
     GEOGRAPHY_LEGACY_POSTAL,
@@ -177,29 +178,45 @@ def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting_lines(staged_order_lines(spark, source_dir))
 
 
-def export_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the fact into year/month folders of its order date and publish
-    the export; return rows stored per folder, read back.
+EXPORT = "h_ventas_by_order_month"
+
+
+def export_months(fact: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write ``fact`` (with ``anio`` and ``mes``) into one folder per month and
+    publish these folders together; returns what this run stored.
 
-    Each run writes a new version of the export (one folder per month,
-    missing order dates in the null folder) and publishes it in one commit;
-    earlier versions stay readable until then and are never rewritten.
+    Only the months in ``fact`` are replaced; the others stay as published.
+    Rows without a month go to the null folder.
     """
-    staged = staged_order_lines(spark, source_dir)
-    star = sales_star(staged)
+    version = new_version()
+    # Large months are split over several tasks and small ones share a task, so files have a fair size.
+    path = wh.write(EXPORT, fact.hint("rebalance", "anio", "mes"), version, partition_by=("anio", "mes"))
+    stored_rows = wh.spark.read.format(wh.fmt).schema(fact.schema).load(path)
+    months = stored_rows.groupBy("anio", "mes").count().collect()  # one row per calendar month
+    folder = lambda v: "__HIVE_DEFAULT_PARTITION__" if v is None else v
+    names = {f"anio={folder(m.anio)}/mes={folder(m.mes)}": m["count"] for m in months}
+    wh.publish(version, {f"{EXPORT}/{n}": f"{path}/{n}" for n in names}, {f"{EXPORT}/{n}": c for n, c in names.items()})
+    return stored_rows
+
+
+def exported_months(wh: Warehouse) -> DataFrame:
+    """The published export: every month as the latest run that held it wrote it."""
+    paths = [p for name, (ps, _) in wh.manifest().items() if name.startswith(f"{EXPORT}/") for p in ps]
+    if not paths:
+        raise KeyError(f"no month is exported under {wh.root}")
+    return wh.spark.read.format(wh.fmt).option("basePath", f"{wh.root}/{EXPORT}").load(paths).drop("v")
+
+
+def export_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the fact into year and month folders of its order date, replacing
+    the months it holds; return the rows stored per folder, read back."""
+    star = sales_star(ordered.stored(staged_order_lines(spark, source_dir), "export-lines"))
     dates = star["d_tiempo"].select(
         F.col("id_tiempo").alias("id_fecha_orden"), F.col("anio"), F.col("mes"))
     fact = star["h_ventas"].join(dates, "id_fecha_orden", "left")
-    wh = Warehouse(spark, work_root(spark, source_dir, "exports"))
-    version = new_version()
-    # No repartition by month: that would put a whole month in one task. The
-    # writer sorts each task's rows by folder, so a task writes one file per
-    # month it holds.
-    path = wh.write("h_ventas_by_order_month", fact, version, partition_by=("anio", "mes"))
-    stored = spark.read.parquet(path)
-    wh.publish(version, {"h_ventas_by_order_month": path}, {"h_ventas_by_order_month": stored.count()})
-    return stored.groupBy(F.col("anio").cast("bigint").alias("anio"),
-                          F.col("mes").cast("bigint").alias("mes")).agg(F.count(F.lit(1)).alias("rows"))
+    written = export_months(fact, Warehouse(spark, work_root(spark, source_dir, "exports")))
+    return written.groupBy(F.col("anio").cast("bigint").alias("anio"),
+                           F.col("mes").cast("bigint").alias("mes")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.parsing import decimal_ok, integer_ok
 from starsmith.plans import delivery, report_jobs
-from starsmith.plans.loads import integrity_checks, load_star, staged_order_lines, warehouse_for
+from starsmith.plans.loads import (export_months, exported_months, integrity_checks, load_star, staged_order_lines,
+                                   warehouse_for)
 from starsmith.plans.models import forecast_monthly_sales
 from starsmith.plans.retail import TABLES
 from starsmith.sources.warehouse import Warehouse, new_version
@@ -90,3 +91,15 @@ def test_forecast_of_markets_with_one_month_or_no_name(spark):
 def test_numbers_do_not_end_in_a_line_break(spark):
     row = spark.createDataFrame([("12\n",)], "v string").select(decimal_ok(F.col("v")), integer_ok(F.col("v"))).first()
     assert tuple(row) == (False, False)
+
+
+def test_export_replaces_only_the_months_of_a_run(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "exports"))
+    columns = "sale int, anio int, mes int"
+    first = [(1, 2014, 1), (2, 2014, 2), (3, 2014, 2), (4, None, None)]
+    second = [(5, 2014, 2), (6, 2015, 1)]
+    assert export_months(spark.createDataFrame(first, columns), wh).count() == 4
+    assert sorted(map(tuple, export_months(spark.createDataFrame(second, columns), wh).collect())) == second
+    export_months(spark.createDataFrame([], columns), wh)
+    got = {tuple(r) for r in exported_months(wh).select("sale", "anio", "mes").collect()}
+    assert got == {(1, 2014, 1), (4, None, None), *second}
