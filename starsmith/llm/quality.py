@@ -9,14 +9,19 @@ whose Mahalanobis distance from its centre is too large is rejected.
 
 The closest documents are found by repeated concentration steps. Each step is
 one aggregation: documents are summed up by distance band, and the nearest
-bands that hold the wanted share give the next centre and covariance. The
-covariance is drawn towards a fixed one, strongly for small groups and hardly
-for large ones, so that a source with three documents is judged by the same
-rule as one with a billion.
+bands that hold the wanted share give the next centre and covariance. The last
+steps take all documents within the limit instead, as most sound documents
+repeat nothing and the nearest ones alone would leave no room for those that do.
+
+The same steps over all documents come first. Each group's estimate starts from
+theirs and is drawn towards it, strongly for small groups and hardly for large
+ones, so that a source with three documents is judged by the same rule as one
+with a billion.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,9 +41,11 @@ SYMBOLS = "#*$%&|<>"
 FEATURES = {"word_length": 0.10, "symbols": 0.05, "copied_lines": 0.15, "repeated_words": 0.10}
 #: Share of a group's documents that sets its estimate.
 CORE = 0.75
-#: The fixed covariance and centre count as much as so many documents.
+#: The estimate over all documents counts as much as so many documents of a group.
 PRIOR_DOCS = 30
 STEPS = 6
+#: So many of the steps, the last ones, take all documents within the limit.
+WIDE_STEPS = 2
 #: Largest squared distance, ten spreads from the centre. Sound text has long tails, junk lies far beyond them.
 LIMIT = 100.0
 #: Distance bands per doubling.
@@ -112,16 +119,16 @@ def features() -> dict[str, Column]:
     }
 
 
-def _distance(x: Sequence[str], centre: str, factor: str) -> Column:
+def _distance(x: Sequence[str], centre: Column, factor: Column) -> Column:
     """Squared Mahalanobis distance, by forward substitution with the lower
     triangular ``factor`` of the covariance, stored row by row."""
     total, solved = F.lit(0.0), []
     for i, name in enumerate(x):
         row = i * (i + 1) // 2
-        rest = F.col(name) - F.col(centre)[i]
+        rest = F.col(name) - centre[i]
         for j, z in enumerate(solved):
-            rest = rest - F.col(factor)[row + j] * z
-        solved.append(rest / F.col(factor)[row + i])
+            rest = rest - factor[row + j] * z
+        solved.append(rest / factor[row + i])
         total = total + solved[-1] * solved[-1]
     return total
 
@@ -138,36 +145,57 @@ def _factored(df: DataFrame, size: int, covariance: dict[tuple[int, int], Column
     return df.withColumn("factor", F.array(*names)).drop(*names)
 
 
+def _next_estimates(measured: DataFrame, groups: Sequence[str], x: Sequence[str], prior: tuple[list[float], list[float]],
+                    weight: int, wide: bool) -> DataFrame:
+    """``centre``, ``scatter`` and its ``factor`` per group, from the documents
+    nearest by ``_d`` or, if ``wide``, all within the limit. ``prior``, a centre
+    and scatter, counts as ``weight`` documents. In groups with fewer than that,
+    documents that are ``_odd`` don't count: a few can't vouch for each other."""
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    band = F.floor(F.log2(F.col("_d") + 2.0 ** -10) * BANDS)
+    sums = measured.groupBy(*groups, "_odd", band.alias("_band")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(x)],
+        *[F.sum(F.col(x[i]) * F.col(x[j])).alias(f"_p{i}{j}") for i, j in pairs])
+    group, nearer = Window.partitionBy(*groups), Window.partitionBy(*groups).orderBy("_band")
+    ranked = sums.withColumns({
+        "_all": F.sum("_n").over(group),
+        "_nearer": F.coalesce(F.sum("_n").over(nearer.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))})
+    near = F.col("_band") < math.floor(math.log2(LIMIT) * BANDS) if wide else F.col("_nearer") < CORE * F.col("_all")
+    core = ranked.withColumn("_core", near & (~F.col("_odd") | (F.col("_all") >= weight)))
+    kept = core.groupBy(*groups).agg(*[F.coalesce(F.sum(F.when(F.col("_core"), F.col(c))), F.lit(0)).alias(c)
+                                       for c in sums.columns if c not in (*groups, "_odd", "_band")])
+    middle, spread = prior
+    count = F.greatest(F.col("_n") + weight, F.lit(1))
+    centre = [(F.col(f"_s{i}") + weight * middle[i]) / count for i in range(len(x))]
+    scatter = {(i, j): (F.col(f"_p{i}{j}") + weight * (spread[k] + middle[i] * middle[j])) / count - centre[i] * centre[j]
+               for k, (i, j) in enumerate(pairs)}
+    floor = {(i, j): scatter[i, j] + (0.05 if i == j else 0.0) for i, j in pairs}
+    return _factored(kept, len(x), floor).select(
+        *groups, F.array(*centre).alias("centre"), F.array(*scatter.values()).alias("scatter"), "factor")
+
+
 def robust_estimates(vectors: DataFrame, groups: Sequence[str], x: Sequence[str]) -> DataFrame:
     """``centre`` and ``factor`` per group by minimum covariance determinant.
 
     ``vectors`` holds standardised columns ``x``: 0 and 1 are the centre and
-    spread over all documents, which are also the start and the fixed part.
+    spread over all documents, from which the estimate over all of them starts.
     """
-    size = len(x)
-    unit = [1.0 if i == j else 0.0 for i in range(size) for j in range(i + 1)]
+    centre = [0.0] * len(x)
+    factor = scatter = [1.0 if i == j else 0.0 for i in range(len(x)) for j in range(i + 1)]
+
+    def from_all() -> Column:
+        return _distance(x, F.array(*map(F.lit, centre)), F.array(*map(F.lit, factor)))
+
+    for step in range(STEPS):
+        measured = vectors.select(*x, F.lit(False).alias("_odd"), from_all().alias("_d"))
+        centre, scatter, factor = _next_estimates(measured, [], x, (centre, scatter), 0, step >= STEPS - WIDE_STEPS).first()
+
+    marked = vectors.withColumn("_odd", from_all() > LIMIT)
     estimates = vectors.select(*groups).distinct().select(
-        *groups, F.array(*[F.lit(0.0)] * size).alias("centre"), F.array(*map(F.lit, unit)).alias("factor"))
-    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+        *groups, F.array(*map(F.lit, centre)).alias("centre"), F.array(*map(F.lit, factor)).alias("factor"))
     for step in range(STEPS):
-        band = F.floor(F.log2(F.col("_d") + 2.0 ** -10) * BANDS)
-        sums = _measured(vectors, estimates, groups, x).groupBy(*groups, band.alias("_band")).agg(
-            F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(x)],
-            *[F.sum(F.col(x[i]) * F.col(x[j])).alias(f"_p{i}{j}") for i, j in pairs])
-        group, nearer = Window.partitionBy(*groups), Window.partitionBy(*groups).orderBy("_band")
-        ranked = sums.withColumns({
-            "_all": F.sum("_n").over(group),
-            "_nearer": F.coalesce(F.sum("_n").over(nearer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
-        core = ranked.withColumn("_core", F.col("_nearer") < CORE * F.col("_all"))
-        kept = core.groupBy(*groups).agg(
-            *[F.sum(F.when(F.col("_core"), F.col(c))).alias(c) for c in sums.columns if c not in groups and c != "_band"])
-        centre = {i: F.col(f"_s{i}") / (F.col("_n") + PRIOR_DOCS) for i in range(size)}
-        # Scatter around the centre, with the fixed documents' at centre 0 and spread 1.
-        scatter = {(i, j): (F.col(f"_p{i}{j}") + PRIOR_DOCS * (i == j)) / (F.col("_n") + PRIOR_DOCS)
-                   - centre[i] * centre[j] for i, j in pairs}
-        floor = {(i, j): scatter[i, j] + (0.05 if i == j else 0.0) for i, j in pairs}
-        factored = _factored(kept, size, floor)
-        estimates = factored.select(*groups, F.array(*centre.values()).alias("centre"), "factor")
+        estimates = _next_estimates(_measured(marked, estimates, groups, x), groups, x, (centre, scatter), PRIOR_DOCS,
+                                    step >= STEPS - WIDE_STEPS).drop("scatter")
         estimates = estimates.checkpoint() if step < STEPS - 1 else estimates
     return estimates
 
@@ -179,7 +207,7 @@ def _measured(vectors: DataFrame, estimates: DataFrame, groups: Sequence[str], x
     for g in groups:
         same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
     joined = vectors.join(other, same)
-    return joined.select(*vectors.columns, _distance(x, "centre", "factor").alias("_d"))
+    return joined.select(*vectors.columns, _distance(x, F.col("centre"), F.col("factor")).alias("_d"))
 
 
 def judged(statistics: DataFrame, groups: Sequence[str] = ("lang", "source")) -> DataFrame:
