@@ -27,9 +27,13 @@ SECRET = (r"\bAKIA[0-9A-Z]{16}\b|"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+CARD = r"\d(?:[ -]?\d){12,18}"
+#: How card numbers are written. Last, any other way, if no more digits are next to it.
+CARD_FORMS = (r"(?<![\d-])(?=(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}|\d{4}([ -])\d{6}\3\d{4,5})(?![\d-]))",
+              r"(?<![\d-])(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4})(?![\d-]))",
+              rf"(?<![\d-])(?<!\d )(?=({CARD})(?![ -]?\d|-))")
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
-ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL, CARD, PHONE))
+OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL, PHONE))
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 73,049 days, to 2099-12-31
 
@@ -110,6 +114,14 @@ def is_card(value: Column) -> Column:
     return F.call_function("luhn_check", _digits(value))
 
 
+def cards_in(text: Column) -> Column:
+    """The valid card numbers in a text. Each place where one may begin is
+    tried, as other digits, such as an expiry date or a postcode, may be next to it."""
+    first, second, last = (F.filter(F.regexp_extract_all(text, F.lit(form), F.lit(1)), is_card) for form in CARD_FORMS)
+    alone = F.filter(last, lambda v: ~v.rlike("|".join((DATE, SOCIAL, PHONE))))
+    return F.when(text.rlike(CARD), F.array_distinct(F.concat(first, second, alone)))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     # The first digit names the kind of card and stays.
@@ -193,11 +205,15 @@ def with_pseudonyms(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     it was; null texts stay null. ``n_chars``, if there, still fits, as every
     pseudonym has the length of its value, up to addresses and dates, whose
     numbers may have fewer digits; it is counted anew for changed texts."""
-    text = F.col("text")
-    between = F.split(text, ANY, -1)
-    found = F.transform(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), lambda v: pseudonym(v, key))
+    text, sought = F.col("text"), F.col("_sought")
+    # Only valid card numbers are looked for, so that an invalid one never hides what is next to it.
+    cards = F.array_join(F.col("_cards"), "|")
+    pattern = F.when(F.size("_cards") > 0, F.concat(F.lit(r"(?<![\d-])(?:"), cards, F.lit(rf")(?![\d-])|{OTHERS}"))).otherwise(OTHERS)
+    docs_sought = docs.withColumn("_cards", cards_in(text)).withColumn("_sought", pattern)
+    between = F.split(text, sought, -1)
+    found = F.transform(F.regexp_extract_all(text, F.concat(F.lit("("), sought, F.lit(")")), F.lit(1)), lambda v: pseudonym(v, key))
     woven = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = docs.withColumn("text", F.when(text.rlike(ANY), woven).otherwise(text))
+    changed = docs_sought.withColumn("text", F.when((F.size("_cards") > 0) | text.rlike(OTHERS), woven).otherwise(text)).select(*docs.columns)
     if "n_chars" not in docs.columns:
         return changed
     return changed.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
