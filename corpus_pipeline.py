@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-copies."""
-    return without_near_copies(docs)
+    """One document of each group of near-copies, which share four fifths of their word sequences or more."""
+    return without_near_copies(docs, least_similar=80)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Every distinct set of word shingles has a signature of 48 coordinates, and is
 posted under each of them. Two sets with a similarity of 0.85 agree in 28 or more
-coordinates but for about two pairs in a million, so two things can be
-skipped: a set that shares fewer coordinates than that with anyone, and, of each
-other set, all but its rarest coordinates: sets that agree in 28 must meet in
-one of those. Frequent coordinates, such as those of a notice that a million
+coordinates but for about two pairs in a million (a lower limit asks for fewer), so
+two things can be skipped: a set that shares fewer coordinates than that with anyone,
+and, of each other set, all but its rarest coordinates: sets that agree in 28 must
+meet in one of those. Frequent coordinates, such as those of a notice that a million
 pages carry, are never merged.
 
 What meets under a coordinate is compared in two steps, so that a large group of
@@ -18,6 +18,7 @@ Each link is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,16 +33,27 @@ from starsmith.llm.stored import stored
 from starsmith.sources.tables import read_source
 
 SHINGLE_WORDS = 5
-#: Least similarity of a link, in per cent of the union.
+#: Least similarity of a link, in per cent of the union, unless another is named.
 LEAST_SIMILAR = 85
 COORDINATES = 48
-LEAST_MATCHES = 28
+#: Largest share of pairs at the least similarity that may agree in too few coordinates.
+MOST_MISSED = 2e-6
 #: Members of a list compared at a time.
 BLOCK = 400
 #: Shingles whose shared members are counted at a time.
 STRIPE = 4096
 
 
+def least_matches(least_similar: int) -> int:
+    """The coordinates in which sets of this similarity agree at least, but for ``MOST_MISSED`` of them."""
+    same, missed = least_similar / 100, 0.0
+    for count in range(COORDINATES):
+        missed += math.comb(COORDINATES, count) * same ** count * (1 - same) ** (COORDINATES - count)
+        if missed > MOST_MISSED:
+            return max(count, 1)
+    return COORDINATES
+
+
 def order_factors(count: int = COORDINATES) -> np.ndarray:
     """An odd factor for each order under which a signature takes the smallest shingle."""
     return mixed(np.arange(count, dtype=np.uint64), 1) | np.uint64(1)
@@ -69,7 +81,7 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         signed, "doc_id long, n_shingles long, key_a long, key_b long, signature array<long>")
 
 
-def posting_lists(sets: DataFrame) -> DataFrame:
+def posting_lists(sets: DataFrame, least_similar: int) -> DataFrame:
     """(post, doc_id, hub, members): the sets that meet under a coordinate that
     isn't skipped. ``hub`` is the smallest member. Of lists with the same
     members, one is kept."""
@@ -78,29 +90,31 @@ def posting_lists(sets: DataFrame) -> DataFrame:
     rarest = Window.partitionBy("doc_id").orderBy("count", "post")
     ranked = shared.select("doc_id", "post", F.row_number().over(rarest).alias("_rank"),
                            F.count(F.lit(1)).over(Window.partitionBy("doc_id")).alias("_shared"))
-    prefix = stored(ranked.filter(F.col("_rank") <= F.col("_shared") - (LEAST_MATCHES - 1)).select("post", "doc_id"), "posts")
+    prefix = stored(ranked.filter(F.col("_rank") <= F.col("_shared") - (least_matches(least_similar) - 1)).select("post", "doc_id"), "posts")
     key = [F.sum(F.xxhash64(F.lit(salt), "doc_id").cast("decimal(38,0)")).alias(f"_key{salt}") for salt in (1, 2)]
     lists = prefix.groupBy("post").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members"), *key)
     kept = lists.filter("members > 1").groupBy("hub", "members", "_key1", "_key2").agg(F.min("post").alias("post"))
     return prefix.join(kept.select("post", "hub", "members"), "post")
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+def _similar(a: np.ndarray, b: np.ndarray, least_similar: int) -> bool:
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= LEAST_SIMILAR * (len(a) + len(b) - both)
+    return 100 * both >= least_similar * (len(a) + len(b) - both)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, least_similar: int) -> DataFrame:
     """The ``pairs`` (a, b) whose signatures agree often enough and whose full shingle sets are similar."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    matches = least_matches(least_similar)
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = order_factors()
         for batch in batches:
             keep = []
             for a, b in zip(shingle_sets(batch["text_a"], SHINGLE_WORDS), shingle_sets(batch["text_b"], SHINGLE_WORDS)):
-                few = 100 * min(len(a), len(b)) < LEAST_SIMILAR * max(len(a), len(b))
-                keep.append(not few and (signature(a, factors) == signature(b, factors)).sum() >= LEAST_MATCHES and _similar(a, b))
+                few = 100 * min(len(a), len(b)) < least_similar * max(len(a), len(b))
+                keep.append(not few and (signature(a, factors) == signature(b, factors)).sum() >= matches
+                            and _similar(a, b, least_similar))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], schema=schema).filter(pa.array(keep, pa.bool_()))
 
     first = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -108,7 +122,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(checked, "a long, b long")
 
 
-def linked_in_block(block: pd.DataFrame) -> pd.DataFrame:
+def linked_in_block(block: pd.DataFrame, least_similar: int) -> pd.DataFrame:
     """Links between the members of a block that lie in different components:
     enough of them to join whatever is similar, and no more."""
     sets = list(shingle_sets(pa.array(block["text"], pa.string()), SHINGLE_WORDS))
@@ -129,7 +143,7 @@ def linked_in_block(block: pd.DataFrame) -> pd.DataFrame:
         common += has @ has.T
     union = sizes[:, None] + sizes[None, :] - common
     component = block["component"].to_numpy()
-    left, right = np.nonzero(np.triu((100 * common >= LEAST_SIMILAR * union), 1) & (component[:, None] != component[None, :]))
+    left, right = np.nonzero(np.triu((100 * common >= least_similar * union), 1) & (component[:, None] != component[None, :]))
     parent = {c: c for c in component.tolist()}
 
     def top(c: int) -> int:
@@ -147,7 +161,7 @@ def linked_in_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def rest_of_lists(lists: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+def rest_of_lists(lists: DataFrame, found: DataFrame, docs: DataFrame, least_similar: int) -> DataFrame:
     """Links inside the lists that still hold several of the components ``found``."""
     known = found.select(F.col("node").alias("doc_id"), F.col("component").alias("_component"))
     members = lists.filter("members > 2").join(known, "doc_id", "left").select(
@@ -160,10 +174,11 @@ def rest_of_lists(lists: DataFrame, found: DataFrame, docs: DataFrame) -> DataFr
     dealt = open_lists.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "post", "doc_id", "component", F.least("_own", "_other").alias("x"), F.greatest("_own", "_other").alias("y"))
     texts = dealt.join(docs.select("doc_id", "text"), "doc_id")
-    return texts.groupBy("post", "x", "y").applyInPandas(linked_in_block, "a long, b long")
+    return texts.groupBy("post", "x", "y").applyInPandas(
+        lambda block: linked_in_block(block, least_similar), "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
+def near_copy_groups(docs: DataFrame, least_similar: int = LEAST_SIMILAR) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id,
     text): the smallest doc_id that can be reached over similar documents.
 
@@ -174,10 +189,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     firsts = signed.filter("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     firsts = stored(firsts, "distinct-sets")
     distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    lists = stored(posting_lists(distinct), "posting-lists")
+    lists = stored(posting_lists(distinct, least_similar), "posting-lists")
     starred = lists.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(confirmed(starred, docs), "first-links")
-    more = stored(rest_of_lists(lists, components(links), docs), "more-links")
+    links = stored(confirmed(starred, docs, least_similar), "first-links")
+    more = stored(rest_of_lists(lists, components(links), docs, least_similar), "more-links")
     found = components(links.unionByName(more)).withColumnRenamed("node", "first_id")
     sets = signed.select("doc_id", "n_shingles", "key_a", "key_b").join(firsts, ["key_a", "key_b"], "left").join(found, "first_id", "left")
     alone = F.col("n_shingles") == 0
@@ -185,10 +200,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     return sets.select("doc_id", "n_shingles", group.alias("component_id"))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, least_similar: int = LEAST_SIMILAR) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest doc_id,
     and one row of it if rows repeat. All columns stay."""
-    extra = near_copy_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    extra = near_copy_groups(docs, least_similar).filter("doc_id != component_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
