@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from starsmith.llm.components import components
 from starsmith.llm.shingles import mixed, shingle_sets, signature
 from starsmith.llm.stored import stored
+from starsmith.llm.words import WHITE_SPACE, length_without
 from starsmith.sources.tables import read_source
 
 SHINGLE_WORDS = 5
@@ -180,7 +181,8 @@ def rest_of_lists(lists: DataFrame, found: DataFrame, docs: DataFrame, least_sim
 
 def near_copy_groups(docs: DataFrame, least_similar: int = LEAST_SIMILAR) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id,
-    text): the smallest doc_id that can be reached over similar documents.
+    text): the smallest doc_id that can be reached over similar documents. Each
+    row needs a doc_id of its own.
 
     Texts with fewer than five words have one shingle, all their words. Texts
     without words, and nulls, are linked with nothing.
@@ -201,10 +203,20 @@ def near_copy_groups(docs: DataFrame, least_similar: int = LEAST_SIMILAR) -> Dat
 
 
 def without_near_copies(docs: DataFrame, least_similar: int = LEAST_SIMILAR) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest doc_id,
-    and one row of it if rows repeat. All columns stay."""
-    extra = near_copy_groups(docs, least_similar).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one row of each group of near-copies, that with the smallest
+    doc_id. All columns stay. Rows are told apart by a number of their own, so
+    different texts stay if their doc_id is null or repeats. Of texts without
+    words, only rows with the same doc_id and text count as copies."""
+    # Stored, so that a row keeps its number however often it is read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    found = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"), least_similar).select(
+        F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group"))
+    blank = F.when(length_without(F.col("text"), WHITE_SPACE) == 0, F.col("text"))
+    named = found.join(rows.select("_row", "doc_id", blank.alias("_blank")), "_row")
+    own_id = F.when(F.col("_group").isNull(), F.col("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = named.groupBy("_group", own_id.alias("_own_id"), "_blank").agg(first.alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def near_copies(spark, source_dir: str) -> DataFrame:
