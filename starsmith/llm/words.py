@@ -6,6 +6,8 @@ form feed and carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,14 @@ def word_count(text: Column) -> Column:
 def length_without(text: Column, characters: str) -> Column:
     """Code points of a text other than ``characters``."""
     return F.length(F.translate(text, characters, "")).cast("long")
+
+
+def split_words(data: bytes, block: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of UTF-8 text whose separators are all spaces, in lists that
+    each cover about ``block`` bytes, so a very long text needs little memory."""
+    start = 0
+    while start < len(data):
+        stop = data.find(b" ", start + block)
+        stop = len(data) if stop < 0 else stop
+        yield data[start:stop].split()
+        start = stop
