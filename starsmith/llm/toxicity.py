@@ -38,7 +38,7 @@ FEWEST_DOCS, PRIOR_DOCS = 5, 4.0
 #: Taken from every word's log-odds, so that clean stretches lose score.
 DRIFT = 1.0
 #: About so many labelled documents set the model, however many there are.
-FIT_DOCS = 200_000
+FIT_DOCS = 50_000
 #: A passage is toxic if chance puts fewer segments like it in its text.
 CHANCE = 0.05
 #: Characters looked at at a time.
@@ -248,19 +248,24 @@ def _score_line(seen: DataFrame) -> tuple[float, float]:
     return float(line[1] / MOST_SURPRISE), float(line[0])
 
 
-def fitted(labelled: DataFrame, fit_docs: int = FIT_DOCS) -> ToxicityModel:
+def with_some_labels(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> DataFrame:
+    """(text, toxic) of about ``fit_docs`` labelled documents, taken by the hash of
+    their doc_id. So few labels fit in every task, and the texts stay in place."""
+    share = min(1.0, fit_docs / max(labels.count(), 1))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return docs.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").select("text", "toxic")
+
+
+def fitted(labelled: DataFrame) -> ToxicityModel:
     """A model from ``labelled`` (text, toxic 0 or 1); other labels are left out.
 
-    Uses about ``fit_docs`` documents, taken by the hash of their text, so equal
-    texts go together. Three quarters of them set the log-odds, the rest the
-    extreme-value law and the scores. Without both kinds of documents every
+    Three quarters of the texts set the log-odds, the rest the extreme-value law
+    and the scores; equal texts go together. Without both kinds of documents every
     score is 0.5 or follows the one label there is.
     """
     known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(F.col("toxic").isin(0, 1))
-    share = min(1.0, fit_docs / max(known.count(), 1))
-    place = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000))
-    sample = stored(known.withColumn("part", place).filter(F.col("part") < share * 1_000_000), "labelled-texts")
-    learnt = F.col("part") % 4 > 0
+    sample = stored(known.withColumn("part", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(4))), "labelled-texts")
+    learnt = F.col("part") > 0
     docs, toxic = sample.filter(learnt).agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     # As many rows as so many documents have word beginnings in common.
     counts = _stem_counts(sample.filter(learnt)).filter(F.col("n_docs") >= FEWEST_DOCS).toArrow().to_pydict()
@@ -281,6 +286,6 @@ def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity of every document, by a model of the labels that aren't held out."""
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_source(spark, source_dir, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = with_toxic_passages(docs, fitted(docs.join(labels, "doc_id")))
+    scored = with_toxic_passages(docs, fitted(with_some_labels(docs, labels)))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages")
