@@ -37,7 +37,7 @@ BEST = 2_000
 NO_LANGUAGE = "und"
 #: Phrases in one trie: some 20 MB sent to each task at a time.
 TRIE_PHRASES = 1_000_000
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 400_000
 
 #: Ends a piece of text. No UTF-8 text has this byte.
 _END = b"\xff"
@@ -94,11 +94,11 @@ def _word_counts(chunks: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in batch.to_pylist():
-                numbers, keys = np.frombuffer(chunk["text"], np.int32), np.frombuffer(chunk["keys"], np.uint64)
-                n = np.bincount(numbers, minlength=len(keys))[1:]
-                yield pa.RecordBatch.from_arrays([pa.array([chunk["lang"]] * len(n)), pa.array(chunk["words"], pa.string()),
-                                                  _joined(keys[1:].reshape(-1, 1)), pa.array(n)], names=["lang", "word", "phrase", "n"])
+            for lang, text, keys, words in zip(*(batch[c] for c in ("lang", "text", "keys", "words"))):
+                keys = np.frombuffer(keys.as_buffer(), np.uint64)
+                n = np.bincount(np.frombuffer(text.as_buffer(), np.int32), minlength=len(keys))[1:]
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), words.values, _joined(keys[1:].reshape(-1, 1)), pa.array(n)],
+                                                 names=["lang", "word", "phrase", "n"])
 
     rows = chunks.select("lang", "text", "keys", "words").mapInArrow(counted, "lang string, word string, phrase binary, n long")
     return rows.groupBy("lang", "word", "phrase").agg(F.sum("n").alias("n"))
@@ -125,8 +125,8 @@ def _followed(chunks: DataFrame, trie: Broadcast, found, schema: str) -> DataFra
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, keys in zip(batch["text"].to_pylist(), batch["keys"].to_pylist()):
-                phrases, n = found(trie.value, np.frombuffer(text, np.int32), np.frombuffer(keys, np.uint64))
+            for text, keys in zip(batch["text"], batch["keys"]):
+                phrases, n = found(trie.value, np.frombuffer(text.as_buffer(), np.int32), np.frombuffer(keys.as_buffer(), np.uint64))
                 yield pa.RecordBatch.from_arrays([phrases, pa.array(n, pa.int64())], names=["phrase", "n"])
 
     return chunks.select("text", "keys").mapInArrow(each, schema)
@@ -145,7 +145,7 @@ def longer_phrases(chunks: DataFrame, phrases: DataFrame, length: int) -> DataFr
                     here = np.zeros(len(text) + 1, dtype=bool)
                     here[at] = True
                     right &= here[at + 1]
-                pairs, n = np.unique(state[right] << 32 | following[right], return_counts=True)
+                pairs, n = np.unique(state[right].astype(np.int64) << 32 | following[right], return_counts=True)
                 first = known.phrases[known.phrase_at[pairs >> 32], :length]
                 return _joined(np.hstack([first, keys[pairs & 0xFFFFFFFF].reshape(-1, 1)])), n
 

@@ -77,15 +77,15 @@ class PhraseTrie:
     def codes(self, words: np.ndarray) -> np.ndarray:
         """The trie's codes of words, -1 for words in none of its phrases."""
         if not len(self._words):
-            return np.full(len(words), -1)
+            return np.full(len(words), -1, dtype=np.int32)
         at = np.minimum(np.searchsorted(self._words, words), len(self._words) - 1)
-        return np.where(self._words[at] == words, at, -1)
+        return np.where(self._words[at] == words, at, -1).astype(np.int32)
 
     def walk(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1, 2 ... words: the positions of ``text`` (codes) where so many
         words begin or make up a phrase, and the state each has reached."""
-        padded = np.append(text, np.full(LONGEST, -1))
-        at, state = np.arange(len(text)), np.zeros(len(text), dtype=np.int64)
+        padded = np.append(text, np.full(LONGEST, -1, dtype=np.int32))
+        at, state = np.arange(len(text), dtype=np.int32), np.zeros(len(text), dtype=np.int32)
         for length in range(LONGEST):
             word = padded[at + length]
             known = word >= 0
