@@ -32,7 +32,7 @@ from starsmith.sources.tables import read_source
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A shard is closed once its texts have so many terms; its last text may reach beyond.
-SHARD_TERMS = 4_000_000
+SHARD_TERMS = 1_000_000
 BLOCK_DOCS = 128
 BEST = 20
 #: Queries that one task takes through a shard.
