@@ -14,8 +14,8 @@ from starsmith.operators.ordered import stored
 from starsmith.operators.quality import field_problems, problem_codes
 from starsmith.sources.csv_lines import csv_records, header_drift, named_fields, records_with_headers
 from starsmith.sources.extract import SOURCE_COLUMNS, stage_extract
-from starsmith.sources.tables import read_source, work_root
-from starsmith.sources.warehouse import Warehouse
+from starsmith.sources.tables import read_source
+from starsmith.sources.warehouse import Warehouse, work_warehouse
 
 LANDED_LINES = "landed_csv_lines"
 LOADED, SET_ASIDE, FILES = "landed_lines", "landed_set_aside", "landed_files"
@@ -43,18 +43,26 @@ def sorted_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_landed(lines: DataFrame, wh: Warehouse) -> None:
-    """Load the files of ``lines`` that ``wh`` has not seen; their rows, what
-    is set aside and the files' names are published together."""
+    """Load the files of ``lines`` that ``wh`` has not seen: their rows and what is
+    set aside, then the files' names, which mark them as loaded.
+
+    The files that arrived together are one load, named after them. It can be
+    repeated, also while it runs; loads that share only some files must not overlap.
+    """
     if wh.has(FILES):
         lines = lines.join(wh.table(FILES), "file_name", "left_anti")
     files = lines.select("file_name").distinct()
-    if not files.isEmpty():
+    n, names = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
+    if n:
+        load = f"files-{n}-{int(names) % 2**64:x}"
+        files = stored(files, "landed-files")
         typed, aside = sorted_records(lines)
-        wh.append({LOADED: typed, SET_ASIDE: aside, FILES: files})
+        for table, rows in ((LOADED, typed), (SET_ASIDE, aside), (FILES, files)):
+            wh.add(table, rows, load)
 
 
 def csv_landing_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """All order lines loaded so far from the landed CSV files, after loading the new ones."""
-    wh = Warehouse(spark, work_root(spark, source_dir, "landing"))
+    wh = work_warehouse(spark, source_dir, "landing")
     load_landed(read_source(spark, source_dir, LANDED_LINES), wh)
     return wh.table(LOADED)

@@ -1,8 +1,8 @@
 """Loading the retail star: staging, per-table loads, full refresh and checks.
 
 Every job here takes ``(spark, source_dir)``: the folder holding the source
-tables as Parquet. Written tables go to a warehouse folder under the cluster's
-shared folder (``spark.checkpoint.dir``), one per source folder.
+tables as Parquet. Written tables go to a catalog database, one per source folder,
+whose files lie under the cluster's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from starsmith.plans.retail import (
 from starsmith.plans.star import Fact, build_date_dimension, build_dimension, build_fact
 from starsmith.sources.extract import stage_extract
 from starsmith.sources.tables import read_source, work_root
-from starsmith.sources.warehouse import Warehouse, applied_prefix, new_version
+from starsmith.sources.warehouse import Warehouse, work_warehouse
 
 ORDER_LINES = "order_lines"
 AUDIT_SCHEMA = "table_name string, rows_in bigint, rows_out bigint"
@@ -42,7 +42,7 @@ def staged_order_lines(spark: SparkSession, source_dir: str,
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, work_root(spark, source_dir, "warehouse"))
+    return work_warehouse(spark, source_dir, "warehouse")
 
 
 def _dimension_plans(snap: DataFrame, fact: Fact) -> dict[str, DataFrame]:
@@ -54,24 +54,22 @@ def _dimension_plans(snap: DataFrame, fact: Fact) -> dict[str, DataFrame]:
 def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
               tables: Sequence[str] = TABLES, *, stage_once: bool = True,
               legacy_postal: bool = False) -> list[tuple[str, int, int]]:
-    """Build the requested star tables, store them as one new version and
-    publish them together. Returns ``(table, rows_in, rows_out)`` per table.
+    """Build the requested star tables, store them anew and publish them once
+    all are written. Returns ``(table, rows_in, rows_out)`` per requested table.
 
     With ``stage_once`` the staged extract is written first and every table
     is built from that snapshot, so the source is parsed once per run. The
-    dimensions are written concurrently; the fact is then built against the
-    stored dimensions. Row counts are read back from storage; the fact must
-    hold exactly one row per source row, or nothing is published. With
-    ``legacy_postal`` the location dimension and the fact's lookup both use
-    the legacy postal-code form.
+    dimensions are written concurrently. The fact is then built against them, so
+    asking for the fact publishes its dimensions, too. Row counts are read back
+    from storage; the fact must hold exactly one row per source row, or nothing
+    is published. With ``legacy_postal`` the location dimension and the fact's
+    lookup both use the legacy postal-code form.
     """
-    version = new_version()
     if stage_once:
         # Count the source rows while the snapshot is written: no extra pass.
         seen = Observation("staged_rows")
-        staged_path = warehouse.write("_staged", staged.observe(seen, F.count(F.lit(1)).alias("n")), version)
+        snap = ordered.stored(staged.observe(seen, F.count(F.lit(1)).alias("n")), "staged-lines")
         rows_in = seen.get["n"]
-        snap = warehouse.read(staged_path)
     else:
         snap = staged
         rows_in = snap.count()
@@ -79,20 +77,18 @@ def load_star(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,
     plans = _dimension_plans(snap, fact_spec)
     dims_needed = [t for t in plans if t in tables or SALES.table in tables]
     with ThreadPoolExecutor(max_workers=max(1, len(dims_needed))) as pool:
-        futures = {t: pool.submit(warehouse.write, t, plans[t], version) for t in dims_needed}
+        futures = {t: pool.submit(warehouse.write, t, plans[t]) for t in dims_needed}
         paths = {t: f.result() for t, f in futures.items()}
     if SALES.table in tables:
-        stored = {t: warehouse.read(p) for t, p in paths.items()}
-        fact = build_fact(snap, fact_spec, stored, stored[CALENDAR.table])
-        paths[SALES.table] = warehouse.write(SALES.table, fact, version)
+        built = {t: warehouse.read(p) for t, p in paths.items()}
+        paths[SALES.table] = warehouse.write(SALES.table, build_fact(snap, fact_spec, built, built[CALENDAR.table]))
     with ThreadPoolExecutor(max_workers=len(paths)) as pool:
-        counted = {t: pool.submit(warehouse.count, p) for t, p in paths.items()}
+        counted = {t: pool.submit(warehouse.read(p).count) for t, p in paths.items()}
         rows = {t: f.result() for t, f in counted.items()}
     if SALES.table in rows and rows[SALES.table] != rows_in:
         raise AssertionError(
             f"{SALES.table} holds {rows[SALES.table]} rows for {rows_in} source rows; not published")
-    # A rebuilt table holds no deliveries: they can be loaded again.
-    warehouse.publish(version, {t: paths[t] for t in tables}, rows, forget=[applied_prefix(t) for t in tables])
+    warehouse.publish(paths)
     return [(t, rows_in, rows[t]) for t in tables]
 
 
@@ -178,33 +174,19 @@ def sales_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting_lines(staged_order_lines(spark, source_dir))
 
 
-EXPORT = "h_ventas_by_order_month"
+def export_months(fact: DataFrame, path: str) -> DataFrame:
+    """Write ``fact`` (with ``anio`` and ``mes``) under ``path``, one folder per
+    month; return what is stored for these months.
 
-
-def export_months(fact: DataFrame, wh: Warehouse) -> DataFrame:
-    """Write ``fact`` (with ``anio`` and ``mes``) into one folder per month and
-    publish these folders together; returns what this run stored.
-
-    Only the months in ``fact`` are replaced; the others stay as published.
-    Rows without a month go to the null folder.
+    Only the months in ``fact`` are replaced, once all are written; the others
+    stay. Rows without a month go to the null folder.
     """
-    version = new_version()
     # Large months are split over several tasks and small ones share a task, so files have a fair size.
-    path = wh.write(EXPORT, fact.hint("rebalance", "anio", "mes"), version, partition_by=("anio", "mes"))
-    stored_rows = wh.spark.read.format(wh.fmt).schema(fact.schema).load(path)
-    months = stored_rows.groupBy("anio", "mes").count().collect()  # one row per calendar month
-    folder = lambda v: "__HIVE_DEFAULT_PARTITION__" if v is None else v
-    names = {f"anio={folder(m.anio)}/mes={folder(m.mes)}": m["count"] for m in months}
-    wh.publish(version, {f"{EXPORT}/{n}": f"{path}/{n}" for n in names}, {f"{EXPORT}/{n}": c for n, c in names.items()})
-    return stored_rows
-
-
-def exported_months(wh: Warehouse) -> DataFrame:
-    """The published export: every month as the latest run that held it wrote it."""
-    paths = [p for name, (ps, _) in wh.manifest().items() if name.startswith(f"{EXPORT}/") for p in ps]
-    if not paths:
-        raise KeyError(f"no month is exported under {wh.root}")
-    return wh.spark.read.format(wh.fmt).option("basePath", f"{wh.root}/{EXPORT}").load(paths).drop("v")
+    spread = fact.hint("rebalance", "anio", "mes")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio", "mes").parquet(path)
+    months = fact.select(F.col("anio").alias("_year"), F.col("mes").alias("_month")).distinct()
+    exported = fact.sparkSession.read.schema(fact.schema).parquet(path)
+    return exported.join(months, F.col("anio").eqNullSafe(F.col("_year")) & F.col("mes").eqNullSafe(F.col("_month")), "left_semi")
 
 
 def export_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,25 +195,18 @@ def export_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     star = sales_star(ordered.stored(staged_order_lines(spark, source_dir), "export-lines"))
     dates = star["d_tiempo"].select(
         F.col("id_tiempo").alias("id_fecha_orden"), F.col("anio"), F.col("mes"))
-    fact = star["h_ventas"].join(dates, "id_fecha_orden", "left")
-    written = export_months(fact, Warehouse(spark, work_root(spark, source_dir, "exports")))
+    fact = ordered.stored(star["h_ventas"].join(dates, "id_fecha_orden", "left"), "dated-fact")
+    written = export_months(fact, f"{work_root(spark, source_dir, 'exports')}/h_ventas_by_order_month")
     return written.groupBy(F.col("anio").cast("bigint").alias("anio"),
                            F.col("mes").cast("bigint").alias("mes")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star, then audit the stored tables (all counts 0 when sound)."""
-    staged = staged_order_lines(spark, source_dir)
-    wh = Warehouse(spark, work_root(spark, source_dir, "audited"))
-    load_star(spark, staged, wh, TABLES)
-    tables = {t: wh.table(t) for t in TABLES}
-    return integrity_checks(wh.read(_staged_path(wh)), tables)
-
-
-def _staged_path(wh: Warehouse) -> str:
-    fact_path = wh.manifest()[SALES.table][0][0]
-    version = fact_path.rsplit("v=", 1)[1]
-    return wh.path("_staged", version)
+    staged = ordered.stored(staged_order_lines(spark, source_dir), "audited-lines")
+    wh = work_warehouse(spark, source_dir, "audited")
+    load_star(spark, staged, wh, TABLES, stage_once=False)
+    return integrity_checks(staged, {t: wh.table(t) for t in TABLES})
 
 
 def integrity_checks(staged: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

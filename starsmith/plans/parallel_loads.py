@@ -7,10 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.operators.ordered import stored
 from starsmith.plans.loads import fact_against_stored, load_star, staged_order_lines
 from starsmith.plans.retail import CALENDAR, SALES
-from starsmith.sources.tables import work_root
-from starsmith.sources.warehouse import Warehouse
+from starsmith.sources.warehouse import Warehouse, work_warehouse
 
 #: The fact's columns that refer to each dimension, and the dimension's key.
 REFERENCES = {**{d.table: (d.key, [d.key]) for d in SALES.dimensions},
@@ -41,8 +41,9 @@ def dangling(fact: DataFrame, members: DataFrame, key: str, columns: list[str])
 
 def warehouse_parallel_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stored table its rows, and the fact's references that lack a row in it."""
-    wh = Warehouse(spark, work_root(spark, source_dir, "parallel_loads"))
-    load_side_by_side(staged_order_lines(spark, source_dir), wh)
+    wh = work_warehouse(spark, source_dir, "parallel_loads")
+    # Parsed once for all jobs.
+    load_side_by_side(stored(staged_order_lines(spark, source_dir), "parallel-lines"), wh)
     fact = wh.table(SALES.table)
     rows = [(t, wh.table(t).count(), dangling(fact, wh.table(t), key, columns)) for t, (key, columns) in REFERENCES.items()]
     return spark.createDataFrame([*rows, (SALES.table, fact.count(), 0)], "table_name string, rows_out long, dangling long")

@@ -11,8 +11,8 @@ from starsmith.plans.loads import AUDIT_SCHEMA, ORDER_LINES, load_star, staged_o
 from starsmith.plans.retail import SALES, TABLES, sales_fact
 from starsmith.sources.csv_lines import csv_headers, header_drift, typed_records
 from starsmith.sources.extract import SOURCE_COLUMNS
-from starsmith.sources.tables import read_source, work_root
-from starsmith.sources.warehouse import Warehouse
+from starsmith.sources.tables import read_source
+from starsmith.sources.warehouse import work_warehouse
 
 CSV_LINES = "extract_csv_lines"
 
@@ -76,5 +76,5 @@ def csv_row_order(records: DataFrame) -> DataFrame:
 def warehouse_refresh_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the six star tables from raw CSV files; returns the audit."""
     staged = csv_row_order(typed_records(read_source(spark, source_dir, CSV_LINES)))
-    wh = Warehouse(spark, work_root(spark, source_dir, "warehouse_from_csv"))
+    wh = work_warehouse(spark, source_dir, "warehouse_from_csv")
     return spark.createDataFrame(load_star(spark, staged, wh, TABLES), AUDIT_SCHEMA)

@@ -32,8 +32,8 @@ from starsmith.plans.retail import (
 from starsmith.plans.star import build_dimension, observed_dates
 from starsmith.sources.csv_lines import text_records
 from starsmith.sources.extract import CSV_HEADERS, SOURCE_COLUMNS
-from starsmith.sources.tables import read_source, work_root
-from starsmith.sources.warehouse import Warehouse
+from starsmith.sources.tables import read_source
+from starsmith.sources.warehouse import work_warehouse
 
 
 def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read and stored per table for a full load into a fresh warehouse version."""
-    wh = Warehouse(spark, work_root(spark, source_dir, "audited_load"))
+    wh = work_warehouse(spark, source_dir, "audited_load")
     return spark.createDataFrame(load_star(spark, _staged(spark, source_dir), wh, TABLES), AUDIT_SCHEMA)
 
 

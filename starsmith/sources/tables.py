@@ -27,10 +27,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
 
 
+def source_tag(source_dir: str) -> str:
+    """A short name for a source folder."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def work_root(spark: SparkSession, source_dir: str, purpose: str) -> str:
     """A folder under the shared folder, specific to one source and purpose."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/starsmith/{tag}/{purpose}"
+    return f"{shared_dir(spark)}/starsmith/{source_tag(source_dir)}/{purpose}"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

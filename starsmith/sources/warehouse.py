@@ -1,198 +1,137 @@
-"""A warehouse folder of versioned tables with all-or-nothing publishing.
+"""Warehouse tables in a database of the session's catalog.
 
-Tables are written under new, never reused paths; readers only see a set once a
-commit record naming those paths is there. Records are numbered in the order in
-which they are published. A run that wants to publish reads the latest record,
-applies its own changes to it and claims the next number; if another run was
-faster, it starts again from that run's record. So jobs may publish side by side,
-in any order, and none loses another's tables. A record appears whole or not at
-all, and a failed run leaves none.
+Every table is a view that any SQL reader can query by name. Behind it stands a
+catalog table with one partition per load. A load's files are written first, by
+Spark's own writers and under a path of their own; naming that path in the catalog
+then adds them all at once. So readers see a table as it was before a load or after
+it, and a failed load leaves no trace in it.
 
-Layout under ``root``::
+A load that runs twice, even at the same time, names the same partition, and its
+rows count once. Replacing a table builds a new catalog table and points the view
+at it. Jobs that change the same table with different data at the same time need a
+transactional table format; this module doesn't order them.
 
-    <table>/v=<version>/...     one folder per written version of a table
-    _commits/<number>.json      the table -> path manifest of each commit
-
-Old versions are left in place; removing them is an operator's decision, never
-done by a run.
+Files of earlier versions stay until the warehouse's owner removes them.
 """
 
 from __future__ import annotations
 
-import json
-import threading
-import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsmith.sources.tables import source_tag, work_root
 
 #: Formats that keep every column type of the stored tables.
 FORMATS = ("parquet", "orc")
 
-#: Runs in this process take turns, as local file systems can't refuse to replace a file.
-_ONE_AT_A_TIME = threading.Lock()
-
+LOAD = "loaded_from"
+#: The load that a table is built from.
+FIRST_LOAD = "extract"
+_STORED_AS = "stored_as"
 
-def applied_prefix(table: str) -> str:
-    """What the names of all deliveries loaded into ``table`` start with."""
-    return f"_applied:{table}:"
 
+def _name(*parts: str) -> str:
+    return ".".join("`" + p.replace("`", "``") + "`" for p in parts)
 
 
-def new_version() -> str:
-    """A version id that sorts by creation time and is unique across runs."""
-    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@dataclass
 class Warehouse:
-    spark: SparkSession
-    root: str
-    fmt: str = "parquet"
-
-    def __post_init__(self) -> None:
-        if self.fmt not in FORMATS:
-            raise ValueError(f"unknown table format {self.fmt}; choose one of {', '.join(FORMATS)}")
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _hadoop(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _latest_commit(self) -> tuple[int, list[dict]]:
-        """Number and records of the newest commit; 0 and none if there is none."""
-        jvm, folder, fs = self._hadoop(self.commits)
-        if not fs.exists(folder):
-            return 0, []
-        names = [st.getPath().getName() for st in fs.listStatus(folder)]
-        last = max((n for n in names if n.endswith(".json") and n[0].isdigit()), default=None)
-        if last is None:
-            return 0, []
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, last))
-        try:
-            return int(last.removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _claim(self, number: int, records: list[dict]) -> bool:
-        """Publish ``records`` as commit ``number``; False if that number is taken."""
-        jvm, draft, fs = self._hadoop(f"{self.commits}/_draft-{uuid.uuid4().hex}")
-        out = fs.create(draft, False)
-        out.write(json.dumps(records).encode())
-        out.close()
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.commits}/{number:020d}.json")
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        no_overwrite = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-        with _ONE_AT_A_TIME:
-            if fs.exists(final):
-                fs.delete(draft, False)
-                return False
-            try:
-                context.rename(draft, final, no_overwrite)
-            except Py4JJavaError:
-                if not fs.exists(final):
-                    raise
-                fs.delete(draft, False)
-                return False
-        return True
-
-    def manifest(self) -> dict[str, tuple[list[str], int]]:
-        """``table -> (paths, rows)`` of the latest published version. A table
-        may span several paths when rows were appended."""
-        return self._tables(self._latest_commit()[1])
-
-    @staticmethod
-    def _tables(records: list[dict]) -> dict[str, tuple[list[str], int]]:
-        return {r["table"]: (list(r["paths"]), int(r["rows"])) for r in records}
-
-    def path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/v={version}"
+    """The tables of ``database``, which is created at ``location`` if it isn't there."""
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None, fmt: str = "parquet"):
+        if fmt not in FORMATS:
+            raise ValueError(f"unknown table format {fmt}; choose one of {', '.join(FORMATS)}")
+        self.spark, self.database, self.fmt = spark, database, fmt
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}" + (f" LOCATION {_text(location)}" if location else ""))
+        self.root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        """The published version of ``name``."""
-        entry = self.manifest().get(name)
-        if entry is None:
-            raise KeyError(f"table {name} is not published under {self.root}")
-        return self.spark.read.format(self.fmt).load(entry[0])
+        """The published rows of ``name``."""
+        if not self.has(name):
+            raise KeyError(f"table {name} is not published in {self.database}")
+        return self.spark.table(_name(self.database, name))
 
     def has(self, name: str) -> bool:
-        return name in self.manifest()
-
-    def write(self, name: str, df: DataFrame, version: str,
-              partition_by: Sequence[str] = (), mode: str = "errorifexists",
-              options: Mapping[str, str] | None = None) -> str:
-        """Write ``df`` as a new version of ``name``; returns its path."""
-        path = self.path(name, version)
-        writer = df.write.format(self.fmt).mode(mode).options(**dict(options or {}))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return path
+        return self.spark.catalog.tableExists(_name(self.database, name))
 
-    def count(self, path: str) -> int:
-        return self.read(path).count()
+    def _stored_as(self, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {_name(self.database, name)} ({_text(_STORED_AS)})").first()["value"]
+
+    def write(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` for table ``name`` under a path of its own, which is returned. Readers don't see it yet."""
+        path = f"{self.root}/files/{name}/{uuid.uuid4().hex}"
+        df.write.format(self.fmt).save(path)
+        return path
 
     def read(self, path: str) -> DataFrame:
         """What ``write`` stored under ``path``."""
         return self.spark.read.format(self.fmt).load(path)
 
-    def publish(self, version: str, paths: Mapping[str, str], rows: Mapping[str, int],
-                keep_others: bool = True, appended: Mapping[str, str] | None = None,
-                forget: Sequence[str] = ()) -> dict[str, tuple[list[str], int]]:
-        """Make ``paths`` the current tables in one commit.
-
-        Tables not in ``paths`` keep their published version when
-        ``keep_others`` is true. ``appended`` names, per table, a newly
-        written path whose rows join the table's published ones, so existing
-        files are never rewritten; ``rows`` then counts the new rows. Entries
-        whose name starts with one of ``forget`` are dropped.
-        """
-        while True:
-            number, records = self._latest_commit()
-            current = self._tables(records) if keep_others else {}
-            current = {t: e for t, e in current.items() if not any(t.startswith(f) for f in forget)}
-            current.update({t: ([p], rows[t]) for t, p in paths.items()})
-            for t, p in (appended or {}).items():
-                old_paths, old_rows = current.get(t, ([], 0))
-                current[t] = ([*old_paths, p], old_rows + rows[t])
-            entries = [{"version": version, "table": t, "paths": ps, "rows": int(n)} for t, (ps, n) in sorted(current.items())]
-            if self._claim(number + 1, entries):
-                return current
-
-    def replace(self, tables: Mapping[str, DataFrame],
-                check: Iterable[tuple[str, int]] = ()) -> dict[str, int]:
-        """Write every table as one new version, verify row counts read back,
-        then publish them together. Returns ``table -> rows stored``.
-
-        ``check`` lists ``(table, expected rows)`` pairs; a mismatch raises
-        before anything is published.
-        """
-        version = new_version()
-        paths = {name: self.write(name, df, version) for name, df in tables.items()}
-        rows = {name: self.count(p) for name, p in paths.items()}
+    def _add_partition(self, stored: str, load: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {_name(self.database, stored)} ADD IF NOT EXISTS "
+                       f"PARTITION ({LOAD} = {_text(load)}) LOCATION {_text(path)}")
+
+    def publish(self, paths: Mapping[str, str], load: str = FIRST_LOAD) -> None:
+        """Make the written ``paths`` the whole content of their tables, one after
+        the other in the order given. Other tables stay as they are."""
+        for name, path in paths.items():
+            fields = self.read(path).schema
+            stored = f"{name}_{uuid.uuid4().hex}"
+            columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(f"CREATE TABLE {_name(self.database, stored)} ({columns}, {LOAD} STRING) "
+                           f"USING {self.fmt} PARTITIONED BY ({LOAD})")
+            self._add_partition(stored, load, path)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_name(self.database, name)} TBLPROPERTIES ({_text(_STORED_AS)} = {_text(stored)}) "
+                           f"AS SELECT {', '.join(_name(f.name) for f in fields)} FROM {_name(self.database, stored)}")
+
+    def replace(self, tables: Mapping[str, DataFrame], check: Iterable[tuple[str, int]] = ()) -> dict[str, int]:
+        """Write every table, count its stored rows, then publish them. Returns
+        the counts. ``check`` lists ``(table, expected rows)``; if one differs,
+        nothing is published."""
+        paths = {name: self.write(name, df) for name, df in tables.items()}
+        rows = {name: self.read(path).count() for name, path in paths.items()}
         for name, expected in check:
             if rows[name] != expected:
                 raise AssertionError(f"{name}: {rows[name]} rows stored, {expected} expected; not published")
-        self.publish(version, paths, rows)
-        return rows
-
-    def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Add rows to published tables: each is written under a new path and
-        published together with the existing paths. Returns new rows per table."""
-        version = new_version()
-        paths = {name: self.write(name, df, version) for name, df in tables.items()}
-        rows = {name: self.count(p) for name, p in paths.items()}
-        self.publish(version, {}, rows, appended=paths)
+        self.publish(paths)
         return rows
 
-    def new_rows(self, name: str) -> DataFrame:
-        """The rows of the most recently added path of ``name``."""
-        return self.spark.read.format(self.fmt).load(max(self.manifest()[name][0]))
+    def loads(self, name: str) -> set[str]:
+        """The loads whose rows table ``name`` holds."""
+        if not self.has(name):
+            return set()
+        listed = self.spark.sql(f"SHOW PARTITIONS {_name(self.database, self._stored_as(name))}")
+        return {r.load for r in listed.select(F.url_decode(F.replace(
+            F.substring_index("partition", "=", -1), F.lit("+"), F.lit("%2B"))).alias("load")).collect()}
+
+    def without_load(self, name: str, load: str) -> DataFrame:
+        """The rows that ``name`` has from other loads than ``load``."""
+        return self._rows(name, F.col(LOAD) != load)
+
+    def of_load(self, name: str, load: str) -> DataFrame:
+        """The rows that ``name`` has from ``load``."""
+        return self._rows(name, F.col(LOAD) == load)
+
+    def _rows(self, name: str, which) -> DataFrame:
+        return self.spark.table(_name(self.database, self._stored_as(name))).where(which).drop(LOAD)
+
+    def add(self, name: str, rows: DataFrame | str, load: str) -> None:
+        """Add ``rows``, or what is written at that path, to table ``name`` as the
+        rows of ``load``. Other rows are neither read nor written."""
+        path = rows if isinstance(rows, str) else self.write(name, rows)
+        if self.has(name):
+            self._add_partition(self._stored_as(name), load, path)
+        else:
+            self.publish({name: path}, load)
+
+
+def work_warehouse(spark: SparkSession, source_dir: str, purpose: str, fmt: str = "parquet") -> Warehouse:
+    """The warehouse that jobs of one ``purpose`` keep for one source folder,
+    stored under the cluster's shared folder."""
+    return Warehouse(spark, f"{purpose}_{source_tag(source_dir)}", work_root(spark, source_dir, purpose), fmt)

@@ -133,7 +133,7 @@ def test_header_only_gives_empty_tables(spark):
 
 
 def test_failed_refresh_keeps_previous_tables(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="golden-wh-"))
+    wh = Warehouse(spark, "golden", tempfile.mkdtemp(prefix="golden-wh-"))
     good = read_csv_extract(spark, write_csv(ROWS))
     load_star(spark, good, wh)
     before = sorted(tuple(r) for r in wh.table("d_producto").collect())
@@ -147,7 +147,7 @@ def test_failed_refresh_keeps_previous_tables(spark):
 
 
 def test_legacy_postal_load_resolves_every_location(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="golden-legacy-"))
+    wh = Warehouse(spark, "golden_legacy", tempfile.mkdtemp(prefix="golden-legacy-"))
     load_star(spark, read_csv_extract(spark, write_csv(ROWS)), wh, legacy_postal=True)
     assert sorted(r[6] for r in wh.table("d_ubic_geo").collect()) == ["2134.0", "nan"]
     assert sorted(r.id_ubicGeografica for r in wh.table("h_ventas").collect()) == [1, 1, 2, 2, 2]

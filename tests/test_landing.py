@@ -39,7 +39,7 @@ def expected_lines(spark, lines):
 def test_each_file_is_loaded_once_and_damage_is_set_aside(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/landed_csv_lines.parquet")
     expected, shapes = expected_lines(spark, lines)
-    wh = Warehouse(spark, f"{tmp_path}/landing")
+    wh = Warehouse(spark, "landed_files", f"{tmp_path}/landing")
     first = lines.select("file_name").distinct().orderBy("file_name").limit(3)
     landing.load_landed(lines.join(first, "file_name"), wh)
     some = wh.table(landing.LOADED).count()

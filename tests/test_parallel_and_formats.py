@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 
 def test_side_by_side_loads_keep_every_table(spark, sf001, tmp_path, monkeypatch):
-    staged, wh = staged_order_lines(spark, sf001), Warehouse(spark, f"{tmp_path}/star")
+    staged, wh = staged_order_lines(spark, sf001), Warehouse(spark, "loaded_side_by_side", f"{tmp_path}/star")
     load, failures = parallel_loads.load_star, ["d_cliente"]
 
     def failing(spark, staged, wh, tables, **kw):
@@ -26,11 +26,11 @@ def test_side_by_side_loads_keep_every_table(spark, sf001, tmp_path, monkeypatch
     parallel_loads.load_side_by_side(staged, wh)
     assert not failures
     assert_same_rows(rows_of_spark(wh.table("h_ventas")), rows_of_sql(duck(sf001), statement("fact_sales")))
-    before = wh.manifest()["h_ventas"]
+    before = wh.table("h_ventas").inputFiles()
     failures += ["d_cliente", "d_cliente"]
     with pytest.raises(RuntimeError, match="made-up"):
         parallel_loads.load_side_by_side(staged, wh)
-    assert wh.manifest()["h_ventas"] == before
+    assert wh.table("h_ventas").inputFiles() == before
     few = wh.table("d_producto").where("id_producto > 1")
     missing = wh.table("h_ventas").where("id_producto = 1").count()
     assert parallel_loads.dangling(wh.table("h_ventas"), few, "id_producto", ["id_producto"]) == missing > 0
@@ -43,4 +43,4 @@ def test_warehouse_can_be_kept_as_orc(spark, sf001, tmp_path):
         valid = split_delivery(spark.read.parquet(f"{sf001}/order_lines_delta.parquet"))[0].count()
         assert rows["h_ventas"] == (lines, lines + valid)
     with pytest.raises(ValueError, match="unknown table format"):
-        Warehouse(spark, f"{tmp_path}/none", "made-up")
+        Warehouse(spark, "none", fmt="made-up")

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.parsing import decimal_ok, integer_ok
 from starsmith.plans import delivery, report_jobs
-from starsmith.plans.loads import (export_months, exported_months, integrity_checks, load_star, staged_order_lines,
-                                   warehouse_for)
+from starsmith.plans.loads import export_months, integrity_checks, load_star, staged_order_lines, warehouse_for
 from starsmith.plans.models import forecast_monthly_sales
 from starsmith.plans.retail import TABLES
-from starsmith.sources.warehouse import Warehouse, new_version
+from starsmith.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -49,19 +48,30 @@ def test_each_delivery_is_loaded_once_and_keys_stay(spark, deliver):
 
 
 def test_jobs_that_publish_side_by_side_keep_each_others_tables(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    early = new_version()
-    path = wh.write("slow", spark.range(3), early)
+    wh = Warehouse(spark, "side_by_side", str(tmp_path / "wh"))
+    path = wh.write("slow", spark.range(3))
     with ThreadPoolExecutor(5) as pool:
         list(pool.map(lambda n: wh.replace({f"t{n}": spark.range(n + 1)}), range(5)))
-    wh.publish(early, {"slow": path}, {"slow": 3})
-    assert {t: n for t, (_, n) in wh.manifest().items()} == {"slow": 3} | {f"t{n}": n + 1 for n in range(5)}
+    wh.publish({"slow": path})
+    assert {t: wh.table(t).count() for t in ("slow", *(f"t{n}" for n in range(5)))} == {"slow": 3} | {f"t{n}": n + 1 for n in range(5)}
     wh.replace({"t0": spark.range(9)})
-    assert wh.table("t0").count() == 9 and wh.table("slow").count() == 3
+    assert spark.sql("SELECT count(*) FROM side_by_side.t0").first()[0] == 9 and wh.table("slow").count() == 3
+
+
+def test_a_load_counts_once_however_it_is_named(spark, tmp_path):
+    wh = Warehouse(spark, "named_loads", str(tmp_path / "it's a wh"))
+    wh.replace({"t": spark.range(2)})
+    for load in ("it's 5% + a/b=c", "é", "it's 5% + a/b=c"):
+        wh.add("t", spark.range(10, 13), load)
+    assert wh.table("t").count() == 8 and wh.loads("t") == {"extract", "it's 5% + a/b=c", "é"}
+    assert wh.without_load("t", "é").count() == 5 and wh.of_load("t", "é").count() == 3
+    with pytest.raises(AssertionError, match="not published"):
+        wh.replace({"t": spark.range(4)}, check=[("t", 5)])
+    assert wh.table("t").columns == ["id"] and wh.table("t").count() == 8
 
 
 def test_integrity_report_counts_bad_rows_not_distances(spark, sf001, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh = Warehouse(spark, "integrity", str(tmp_path / "wh"))
     staged = staged_order_lines(spark, sf001)
     load_star(spark, staged, wh)
     tables = {t: wh.table(t) for t in TABLES}
@@ -94,12 +104,11 @@ def test_numbers_do_not_end_in_a_line_break(spark):
 
 
 def test_export_replaces_only_the_months_of_a_run(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "exports"))
-    columns = "sale int, anio int, mes int"
+    path, columns = str(tmp_path / "exports"), "sale int, anio int, mes int"
     first = [(1, 2014, 1), (2, 2014, 2), (3, 2014, 2), (4, None, None)]
     second = [(5, 2014, 2), (6, 2015, 1)]
-    assert export_months(spark.createDataFrame(first, columns), wh).count() == 4
-    assert sorted(map(tuple, export_months(spark.createDataFrame(second, columns), wh).collect())) == second
-    export_months(spark.createDataFrame([], columns), wh)
-    got = {tuple(r) for r in exported_months(wh).select("sale", "anio", "mes").collect()}
+    assert export_months(spark.createDataFrame(first, columns), path).count() == 4
+    assert sorted(map(tuple, export_months(spark.createDataFrame(second, columns), path).collect())) == second
+    export_months(spark.createDataFrame([], columns), path)
+    got = {tuple(r) for r in spark.read.parquet(path).select("sale", "anio", "mes").collect()}
     assert got == {(1, 2014, 1), (4, None, None), *second}
