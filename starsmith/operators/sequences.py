@@ -13,7 +13,7 @@ row per ``(key, bucket)``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,20 +25,31 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order_col: str, value: Column
                inclusive: bool = True, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ascending
     ``order_col``, including the row itself when ``inclusive``."""
+    return _prefix(df, keys, order_col, value, out, inclusive, bucket_bits, F.sum, lambda before, here: before + here)
+
+
+def prefix_max(df: DataFrame, keys: Sequence[str], order_col: str, value: Column, out: str,
+               inclusive: bool = True, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """Like ``prefix_sum``, with the largest ``value`` so far, or 0 if none is larger."""
+    return _prefix(df, keys, order_col, value, out, inclusive, bucket_bits, F.max, F.greatest)
+
+
+def _prefix(df: DataFrame, keys: Sequence[str], order_col: str, value: Column, out: str, inclusive: bool, bucket_bits: int,
+            total: Callable[[str], Column], joined_with: Callable[[Column, Column], Column]) -> DataFrame:
     tagged = df.withColumn("_ps_b", F.shiftright(F.col(order_col), bucket_bits)).withColumn("_ps_v", value)
-    totals = tagged.groupBy(*keys, "_ps_b").agg(F.sum("_ps_v").alias("_ps_t"))
+    totals = tagged.groupBy(*keys, "_ps_b").agg(total("_ps_v").alias("_ps_t"))
     earlier = Window.partitionBy(*keys).orderBy("_ps_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(k).alias(f"_ps_k{i}") for i, k in enumerate(keys)],
                             F.col("_ps_b").alias("_ps_bb"),
-                            F.coalesce(F.sum("_ps_t").over(earlier), F.lit(0)).alias("_ps_off"))
+                            F.coalesce(total("_ps_t").over(earlier), F.lit(0)).alias("_ps_off"))
     end = 0 if inclusive else -1
     within = Window.partitionBy(*keys, "_ps_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
-    run = tagged.withColumn("_ps_run", F.coalesce(F.sum("_ps_v").over(within), F.lit(0)))
+    run = tagged.withColumn("_ps_run", F.coalesce(total("_ps_v").over(within), F.lit(0)))
     cond = run["_ps_b"] == offsets["_ps_bb"]
     for i, k in enumerate(keys):
         cond = cond & run[k].eqNullSafe(offsets[f"_ps_k{i}"])
-    joined = run.join(offsets, cond)
-    return joined.select(*df.columns, (F.col("_ps_off") + F.col("_ps_run")).alias(out))
+    both = run.join(offsets, cond)
+    return both.select(*df.columns, joined_with(F.col("_ps_off"), F.col("_ps_run")).alias(out))
 
 
 def change_runs(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequence[str],

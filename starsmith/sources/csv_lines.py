@@ -1,12 +1,14 @@
 """CSV files stored as physical lines: records, headers and typed rows.
 
 The input has one row per physical line (``file_name``, ``line_no``, ``line``
-as Latin-1 bytes). A quoted field may hold a line break, so a record can span
-lines. Whether a line continues a record depends on the parity of all quote
-characters before it in its file: a running count per file, computed with
-``prefix_sum`` so a very large file is not held by one task. Lines are then
-grouped into records (a record spans a handful of lines), split into fields
-on commas outside quotes, and unquoted.
+as Latin-1 bytes). A quote opens a field only where the field starts; elsewhere in
+an unquoted field it is text. A quoted field may hold a line break, so a record can
+span lines, and whether a line begins a record depends on all lines before it.
+
+Each line alone tells where it would end, inside quotes or not, from either start.
+Running totals per file chain these answers, so a very large file is not held by
+one task. Lines are then grouped into records (a record spans a handful of lines),
+split into fields and unquoted.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 from starsmith.functions.missing import MISSING_TOKENS
 from starsmith.functions.parsing import DEFAULT_DATE_FORMAT
 from starsmith.operators.ordered import stored
-from starsmith.operators.sequences import prefix_sum
+from starsmith.operators.sequences import prefix_max, prefix_sum
 from starsmith.sources.extract import CSV_HEADERS, SOURCE_COLUMNS, stage_extract
 
-# Stands for a comma between fields; Latin-1 text has no such character.
-_BREAK = "\ue000"
+# Text in quotes up to the quote that ends it, a whole field, and a quoted field that goes on in the next line.
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"[^,]*+|[^",][^,]*+)?+'
+_OPEN = f'"{_QUOTED}\\z'
 
 
 class CsvFormatError(ValueError):
@@ -35,25 +39,45 @@ def decode_latin1(c: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substr(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    parts = [F.regexp_extract(f, f'(?s)\\A"({_QUOTED})"([^,]*+)\\z', n) for n in (1, 2)]
+    ended = f.rlike(f'(?s)\\A"{_QUOTED}"')
+    return F.when(f.startswith('"') & ended, F.concat(F.replace(parts[0], F.lit('""'), F.lit('"')), parts[1])).otherwise(f)
 
 
-def _quotes(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+def csv_fields(record: Column) -> Column:
+    """The fields of one CSV record: split on commas outside quoted fields,
+    enclosing quotes removed, doubled quotes turned into one; white space kept."""
+    plain = F.split(record, ",", -1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f'(?s),("{_QUOTED}"[^,]*+|[^,]*+)'), F.lit(1))
+    return F.when(F.contains(record, F.lit('"')), F.transform(fields, _unquote)).otherwise(plain)
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of one CSV record: split on commas outside double quotes,
-    enclosing quotes removed, doubled quotes turned into one; white space kept.
+def _ends_quoted(line: Column) -> tuple[Column, Column]:
+    """Whether the next line begins inside a quoted field, if ``line`` itself
+    doesn't, and if it does."""
+    from_outside = line.rlike(f"(?s)\\A(?:{_FIELD},)*+{_OPEN}")
+    from_inside = line.rlike(f'(?s)\\A{_QUOTED}(?:\\z|"[^,]*+,(?:{_FIELD},)*+{_OPEN})')
+    quotes = F.contains(line, F.lit('"'))
+    return quotes & from_outside, ~quotes | from_inside
+
+
+def _with_starts(text: DataFrame) -> DataFrame:
+    """``text`` (file_name, line_no, text) with ``_inside`` and ``_inside_after``:
+    whether a line begins, and ends, inside a quoted field.
 
-    Cut at its quotes, every other part of a record lies outside them, so the
-    work grows with the record's length alone.
+    A line either ends the same way from both starts, keeps the start or turns it.
+    So its start follows from the last line of the first kind before it and the
+    number of turns since.
     """
-    parts = F.transform(F.split(record, '"', -1), lambda part, n: F.when(
-        n % 2 == 0, F.replace(part, F.lit(","), F.lit(_BREAK))).otherwise(part))
-    return F.transform(F.split(F.array_join(parts, '"'), _BREAK, -1), _unquote)
+    out, within = _ends_quoted(F.col("text"))
+    ends = text.withColumns({"_out": out, "_in": within})
+    turns = prefix_sum(ends, ["file_name"], "line_no", (F.col("_out") & ~F.col("_in")).cast("int"), "_turns")
+    settled = F.when(F.col("_out") == F.col("_in"), F.col("line_no") * 2 + (F.col("_out").cast("int") + F.col("_turns")) % 2)
+    last = prefix_max(turns, ["file_name"], "line_no", settled, "_settled", inclusive=False)
+    before = F.col("_turns") - (F.col("_out") & ~F.col("_in")).cast("int")
+    inside = last.withColumn("_inside", (F.col("_settled") + before) % 2 == 1)
+    after = F.when(F.col("_inside"), F.col("_in")).otherwise(F.col("_out"))
+    return inside.select(*text.columns, "_inside", after.alias("_inside_after"))
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
@@ -66,11 +90,10 @@ def csv_records(lines: DataFrame) -> DataFrame:
     ``unended`` and its text is its first line alone.
     """
     text = lines.select("file_name", "line_no", decode_latin1(F.col("line")).alias("text"))
-    before = prefix_sum(text, ["file_name"], "line_no", _quotes(F.col("text")), "_quotes_before", inclusive=False)
-    starts = before.withColumn("_start", (F.col("_quotes_before") % 2) == 0)
+    starts = _with_starts(text).withColumn("_start", ~F.col("_inside"))
     ends = starts.groupBy("file_name").agg(
-        F.max(F.when(F.col("_start"), F.col("line_no"))).alias("_last"), (F.sum(_quotes(F.col("text"))) % 2 == 1).alias("_odd"))
-    unended = ends.where("_odd").select("file_name", "_last")
+        F.max(F.when(F.col("_start"), F.col("line_no"))).alias("_last"), F.max_by("_inside_after", "line_no").alias("_open"))
+    unended = ends.where("_open").select("file_name", "_last")
     kept = (starts.where(~(F.col("_start") & (F.col("text") == ""))).join(unended, "file_name", "left")
             .where(F.col("_last").isNull() | (F.col("line_no") <= F.col("_last")))
             .withColumn("_unended", F.coalesce(F.col("line_no") == F.col("_last"), F.lit(False))))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from starsmith.operators import sequences
 from starsmith.sources.csv_files import read_csv_extract
-from starsmith.sources.csv_lines import CsvFormatError, text_records, typed_records
+from starsmith.sources.csv_lines import CsvFormatError, csv_fields, csv_records, text_records, typed_records
 from starsmith.sources.extract import CSV_HEADERS
 
 HEADER = ",".join((*CSV_HEADERS, "Notes"))
@@ -47,3 +53,30 @@ def test_missing_column_and_open_quote_fail_by_name(spark):
         text_records(csv_lines(spark, HEADER.replace("Row ID", "Line"), record()))
     with pytest.raises(CsvFormatError, match="never ends: made-up.csv"):
         text_records(csv_lines(spark, HEADER, record('"Desk'), record()))
+
+
+@pytest.mark.parametrize("bucket_bits", [2, 16])
+def test_records_and_fields_match_pythons_csv_module(spark, monkeypatch, bucket_bits):
+    """Random files of commas, quotes and line breaks, quotes inside unquoted fields among them."""
+    for prefix in (sequences.prefix_sum, sequences.prefix_max):
+        monkeypatch.setattr(prefix, "__defaults__", (True, bucket_bits))
+    rng = random.Random(1)
+    files = {f"f{n}": "".join(rng.choices(['"', '""', ",", "\n", "a", ' 3" tape', ',"b', '",'], k=rng.randint(1, 60))) for n in range(300)}
+    expected = {}
+    for name, text in files.items():
+        try:
+            list(csv.reader(io.StringIO(text + "\n", newline=""), strict=False))
+            open_end = text.count('"') and list(csv.reader(io.StringIO(text + '\n,mark\n', newline="")))[-1:] != [["", "mark"]]
+        except csv.Error:
+            continue
+        if not open_end:
+            expected[name] = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    assert len(expected) > 100
+    lines = [(name, n, bytearray(line.encode())) for name, text in files.items() for n, line in enumerate(text.split("\n"), 1)]
+    records = csv_records(spark.createDataFrame(lines, "file_name string, line_no long, line binary")).cache()
+    got: dict[str, list] = {name: [] for name in files}
+    for r in records.select("file_name", "record_seq", csv_fields(F.col("text")).alias("fields")).orderBy("record_seq").collect():
+        got[r.file_name].append(r.fields)
+    assert {r.file_name for r in records.where("unended").collect()} == files.keys() - expected.keys()
+    for name in expected:
+        assert got[name] == expected[name], files[name]
