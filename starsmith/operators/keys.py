@@ -31,18 +31,19 @@ def first_wins(df: DataFrame, keys: Sequence[Column | str], attributes: Sequence
                order_col: str = "row_ord") -> DataFrame:
     """One row per distinct ``keys`` (null is one member) with ``attributes``
     taken from the member's row with the smallest ``order_col``, even when
-    null. Adds ``_first_ord``, that smallest order value.
+    null. Adds ``_first_ord``, that smallest order value, unique among all rows.
 
-    ``min`` over a struct led by the unique order value picks exactly that row.
-    It aggregates partially before the shuffle, so a key holding a large share
-    of rows is reduced to one row per task before it moves.
+    The smallest order values come first, from a hash aggregate that reduces a
+    key holding a large share of rows to one row per task before it moves. The
+    attributes of these few rows are then looked up, so no step sorts all rows.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     attr_cols = [F.col(a) if isinstance(a, str) else a for a in attributes]
-    agg_first = F.min(F.struct(F.col(order_col).alias(FIRST_ORDER), *attr_cols)).alias("_first")
-    grouped = df.groupBy(*key_cols).agg(agg_first)
-    key_names = [c for c in grouped.columns if c != "_first"]
-    return grouped.select(*key_names, "_first.*")
+    firsts = df.groupBy(*key_cols).agg(F.min(order_col).alias(FIRST_ORDER))
+    if not attr_cols:
+        return firsts
+    rows = df.select(F.col(order_col).alias("_row"), *attr_cols)
+    return firsts.join(rows, F.col(FIRST_ORDER) == F.col("_row")).drop("_row")
 
 
 def dense_key(members: DataFrame, order_col: str, key_col: str,
