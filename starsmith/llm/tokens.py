@@ -13,9 +13,10 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 #: Pieces and words that a task remembers; beyond that it starts afresh, which costs time only.
-PIECES, WORDS = 300_000, 800_000
+PIECES, WORDS = 700_000, 500_000
 #: Longer ones are forgotten after each text.
 LONGEST_REMEMBERED = 40
 
@@ -38,8 +39,25 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+class _Remembered(dict):
+    """Ids by text, worked out when a text is first looked up; long texts are forgotten."""
+
+    def __init__(self, ids: Callable[[str], bytes], most: int):
+        super().__init__()
+        self._ids, self._most = ids, most
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._ids(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= self._most:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class Encoder:
-    """Texts to ids, as the bytes of little-endian unsigned 32-bit numbers."""
+    """Texts to ids, as the bytes of little-endian unsigned 32-bit numbers. The
+    tokenizer's special tokens, where a text spells them out, are their own ids."""
 
     def __init__(self, path: str):
         import regex
@@ -52,39 +70,29 @@ class Encoder:
         self._model = Tokenizer.from_file(path).model
         self._split = regex.compile(SPLIT).findall
         self._letters = byte_letters()
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            letters = word.encode().decode("latin-1").translate(self._letters)
-            ids = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
-            if len(word) <= LONGEST_REMEMBERED:
-                self._words[word] = ids
-        return ids
+        self._words = _Remembered(self._merged, WORDS)
+        self._pieces = _Remembered(lambda piece: b"".join(map(self._words.__getitem__, self._split(piece))), PIECES)
+        #: Pieces that follow a space, which isn't part of their key.
+        self._after_space = _Remembered(lambda piece: b"".join(map(self._words.__getitem__, self._split(" " + piece))), PIECES)
+        self._special = {t["content"]: array("I", [t["id"]]).tobytes() for t in kind["added_tokens"]}
+        self._specials = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
+
+    def _merged(self, word: str) -> bytes:
+        letters = word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self._specials and self._specials.search(text):
+            return b"".join(self._special.get(part) or self._plain(part) for part in self._specials.split(text) if part)
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
-            pieces = _CUT.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [*([first] if first else []), *[" " + p for p in rest]]
-        known = self._pieces
-        if len(known) > PIECES:
-            known.clear()
-        if len(self._words) > WORDS:
-            self._words.clear()
-        packed = [known.get(p) for p in pieces]
-        for n, ids in enumerate(packed):
-            if ids is None:
-                piece = pieces[n]
-                packed[n] = b"".join([self._word(w) for w in self._split(piece)])
-                if len(piece) <= LONGEST_REMEMBERED:
-                    known[piece] = packed[n]
-        return b"".join(packed)
+            return b"".join(map(self._pieces.__getitem__, _CUT.split(text)))
+        first, *rest = text.split(" ")
+        return (self._pieces[first] if first else b"") + b"".join(map(self._after_space.__getitem__, rest))
 
 
 _ENCODERS: dict[str, Encoder] = {}
