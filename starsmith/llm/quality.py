@@ -43,6 +43,8 @@ FEATURES = {"word_length": 0.10, "symbols": 0.05, "copied_lines": 0.15, "repeate
 CORE = 0.75
 #: The estimate over all documents counts as much as so many documents of a group.
 PRIOR_DOCS = 30
+#: A document that is odd among all documents counts as one in a large group, and as half of one in a group of this size.
+ODD_DOCS = 3_000
 STEPS = 6
 #: So many of the steps, the last ones, take all documents within the limit.
 WIDE_STEPS = 2
@@ -149,8 +151,8 @@ def _next_estimates(measured: DataFrame, groups: Sequence[str], x: Sequence[str]
                     weight: int, wide: bool) -> DataFrame:
     """``centre``, ``scatter`` and its ``factor`` per group, from the documents
     nearest by ``_d`` or, if ``wide``, all within the limit. ``prior``, a centre
-    and scatter, counts as ``weight`` documents. In groups with fewer than that,
-    documents that are ``_odd`` don't count: a few can't vouch for each other."""
+    and scatter, counts as ``weight`` documents. Documents that are ``_odd`` count
+    the less the smaller their group is: a few can't vouch for each other."""
     pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
     band = F.floor(F.log2(F.col("_d") + 2.0 ** -10) * BANDS)
     sums = measured.groupBy(*groups, "_odd", band.alias("_band")).agg(
@@ -161,13 +163,13 @@ def _next_estimates(measured: DataFrame, groups: Sequence[str], x: Sequence[str]
         "_all": F.sum("_n").over(group),
         "_nearer": F.coalesce(F.sum("_n").over(nearer.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))})
     near = F.col("_band") < math.floor(math.log2(LIMIT) * BANDS) if wide else F.col("_nearer") < CORE * F.col("_all")
-    core = ranked.withColumn("_core", near & (~F.col("_odd") | (F.col("_all") >= weight)))
-    kept = core.groupBy(*groups).agg(*[F.coalesce(F.sum(F.when(F.col("_core"), F.col(c))), F.lit(0)).alias(c)
-                                       for c in sums.columns if c not in (*groups, "_odd", "_band")])
+    share = F.when(~near, 0.0).when(F.col("_odd"), F.col("_all") / (F.col("_all") + ODD_DOCS)).otherwise(1.0)
+    kept = ranked.withColumn("_share", share).groupBy(*groups).agg(*[
+        F.sum(F.col("_share") * F.col(c)).alias(c) for c in sums.columns if c not in (*groups, "_odd", "_band")])
     middle, spread = prior
-    count = F.greatest(F.col("_n") + weight, F.lit(1))
-    centre = [(F.col(f"_s{i}") + weight * middle[i]) / count for i in range(len(x))]
-    scatter = {(i, j): (F.col(f"_p{i}{j}") + weight * (spread[k] + middle[i] * middle[j])) / count - centre[i] * centre[j]
+    count = F.greatest(F.coalesce("_n", F.lit(0.0)) + weight, F.lit(1.0))
+    centre = [(F.coalesce(f"_s{i}", F.lit(0.0)) + weight * middle[i]) / count for i in range(len(x))]
+    scatter = {(i, j): (F.coalesce(f"_p{i}{j}", F.lit(0.0)) + weight * (spread[k] + middle[i] * middle[j])) / count - centre[i] * centre[j]
                for k, (i, j) in enumerate(pairs)}
     floor = {(i, j): scatter[i, j] + (0.05 if i == j else 0.0) for i, j in pairs}
     return _factored(kept, len(x), floor).select(
@@ -225,7 +227,8 @@ def judged(statistics: DataFrame, groups: Sequence[str] = ("lang", "source")) ->
                            for c in x]).first()
     scaled = {c: (v - F.lit(middles[c])) / max(FEATURES[c], 1.4826 * (spread[c] or 0.0))
               for c, v in features().items()}
-    standard = passed.withColumns({f"_{c}": v for c, v in scaled.items()})
+    # Stored as plain columns, which each of the many steps below reads again.
+    standard = stored(passed.withColumns({f"_{c}": v for c, v in scaled.items()}), "standard-statistics")
     names = [f"_{c}" for c in x]
     estimates = robust_estimates(standard.filter(~F.col("base_failed")), groups, names)
     measured = _measured(standard, estimates_or_unit(standard, estimates, groups, len(x)), groups, names)
