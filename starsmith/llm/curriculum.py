@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm.stored import stored, stored_in_order, with_rank, with_running_totals
-from starsmith.llm.words import WORD, word_count
+from starsmith.llm.words import word_count
 from starsmith.sources.tables import read_source
 
 #: Weight at the start and at the end of training, dealt to the sources in turn; their means are 1, 2 and 3.
@@ -67,9 +67,9 @@ def due_at(share: Column, begins: Column, ends: Column) -> Column:
 
 
 def curriculum(sizes: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES,
-               most_repeats: int = MOST_REPEATS) -> DataFrame:
+               most_repeats: int = MOST_REPEATS, key: str = "doc_id") -> DataFrame:
     """When, and with how many words, each row of ``sizes`` (doc_id, source,
-    size) is due in training.
+    size, and ``key``, which tells rows apart) is due in training.
 
     Adds ``source_size``, ``target`` and ``copies``, an array of (``due`` from
     0 to 1, ``words``) with an entry for each time the document is used. A
@@ -77,8 +77,8 @@ def curriculum(sizes: DataFrame, schedules: Sequence[tuple[float, float]] = SCHE
     source's demand ends is a document used in part: its first words. Documents
     without words are never used. Equal rows are used like different documents.
     """
-    drawn = sizes.select("doc_id", "source", "size", F.xxhash64("doc_id").alias("_draw"))
-    order = [F.col("source").asc_nulls_last(), F.col("_draw"), F.col("doc_id")]
+    drawn = sizes.select(*sizes.columns, F.xxhash64("doc_id").alias("_draw"))
+    order = [F.col("source").asc_nulls_last(), F.col("_draw"), F.col("doc_id"), F.col(key)]
     placed = with_running_totals(stored_in_order(drawn, order, "mix-order"), {"_begin": "size"}, ["source"])
     targets = source_targets(sizes, schedules, most_repeats)
     joined = placed.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
@@ -91,31 +91,25 @@ def curriculum(sizes: DataFrame, schedules: Sequence[tuple[float, float]] = SCHE
         return F.struct(due.alias("due"), words.alias("words"))
 
     copies = F.filter(F.array(*[copy(n) for n in range(most_repeats)]), lambda c: c["words"] > 0)
-    return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
-
-
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, count), "")
+    return joined.select(*sizes.columns, "source_size", "target", copies.alias("copies"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents in training order, with the columns of ``docs``.
 
     A document used several times has as many rows; one that isn't used has
-    none. Needs columns doc_id, text and source; others pass through.
+    none. Texts stay whole: where a source's demand ends inside a document, it is
+    used if that comes nearer to the demand. Rows that repeat are documents of
+    their own. Needs columns doc_id, text and source; others pass through.
     """
-    names = docs.columns
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).distinct(), "mix-sizes")
-    plan = curriculum(sized).select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"),
-                                    F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-    counted = docs.withColumn("_words", word_count(F.col("text")))
-    used = counted.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
-                        & (F.col("_words") == F.col("_size")))
-    cut = F.col("_copy.words")
-    text = F.when(cut < F.col("_size"), first_words(F.col("text"), cut.cast("int"))).otherwise(F.col("text"))
-    ordered = used.withColumn("text", text).repartitionByRange(F.col("_copy.due"), F.col("doc_id"))
-    return ordered.sortWithinPartitions(F.col("_copy.due"), F.col("doc_id")).select(*names)
+    # The row travels as one value, so that its columns can have any names.
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("nth"),
+                                  word_count(F.col("text")).alias("size")), "numbered-documents")
+    plan = curriculum(numbered.select("nth", "row.doc_id", "row.source", "size"), key="nth")
+    whole = F.filter("copies", lambda c: 2 * c["words"] >= F.col("size"))
+    used = numbered.select("nth", "row").join(plan.select("nth", F.explode(F.transform(whole, lambda c: c["due"])).alias("due")), "nth")
+    ordered = used.repartitionByRange("due", "nth").sortWithinPartitions("due", "nth")
+    return ordered.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark, source_dir: str) -> DataFrame:
