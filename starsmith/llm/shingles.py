@@ -63,7 +63,10 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, exact: bool = False) ->
         powers = np.multiply.accumulate(np.full(int(sizes.max()), 0x100000001B3, dtype=np.uint64))
         letters = data[starts[0]:] if exact else _LOWER[data[starts[0]:]]
         terms = (letters.astype(np.uint64) + _U(1)) * powers[places]
-        if not exact:
+        if exact:  # space at the beginning of the next text belongs to no word
+            ends = offsets[np.searchsorted(offsets, starts, side="right")]
+            terms *= places < np.repeat(ends - starts, sizes)
+        else:
             terms *= visible[starts[0]:]
         return mixed(np.add.reduceat(terms, starts - starts[0])), firsts
 
