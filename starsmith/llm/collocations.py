@@ -97,13 +97,18 @@ def _word_counts(chunks: DataFrame) -> DataFrame:
             for lang, text, keys, words in zip(*(batch[c] for c in ("lang", "text", "keys", "words"))):
                 keys = np.frombuffer(keys.as_buffer(), np.uint64)
                 n = np.bincount(np.frombuffer(text.as_buffer(), np.int32), minlength=len(keys))[1:]
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), words.values, _joined(keys[1:].reshape(-1, 1)), pa.array(n)],
-                                                 names=["lang", "word", "phrase", "n"])
+                yield from _in_parts(pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(n)), words.values, _joined(keys[1:].reshape(-1, 1)), pa.array(n)], names=["lang", "word", "phrase", "n"]))
 
     rows = chunks.select("lang", "text", "keys", "words").mapInArrow(counted, "lang string, word string, phrase binary, n long")
     return rows.groupBy("lang", "word", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``rows`` in small batches, as Spark keeps a whole one outside its heap."""
+    return (rows.slice(start, 20_000) for start in range(0, rows.num_rows, 20_000))
+
+
 def _joined(keys: np.ndarray) -> pa.Array:
     """Rows of word keys as the bytes that stand for phrases."""
     width = keys.shape[1] * 8
@@ -127,7 +132,7 @@ def _followed(chunks: DataFrame, trie: Broadcast, found, schema: str) -> DataFra
         for batch in batches:
             for text, keys in zip(batch["text"], batch["keys"]):
                 phrases, n = found(trie.value, np.frombuffer(text.as_buffer(), np.int32), np.frombuffer(keys.as_buffer(), np.uint64))
-                yield pa.RecordBatch.from_arrays([phrases, pa.array(n, pa.int64())], names=["phrase", "n"])
+                yield from _in_parts(pa.RecordBatch.from_arrays([phrases, pa.array(n, pa.int64())], names=["phrase", "n"]))
 
     return chunks.select("text", "keys").mapInArrow(each, schema)
 
