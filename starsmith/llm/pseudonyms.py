@@ -1,23 +1,25 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Found values are checked (card numbers by their check digit, dates by the
-calendar, addresses by their ranges) and then permuted within their own format
-by a keyed Feistel network: a card number becomes another valid card number, a
-date another date. The permutation is the same everywhere, so equal values stay
-linked across documents, different values stay different, and whoever holds the
-key can undo it. Runs as SQL expressions only.
+Found values are checked (card and bank account numbers by their check digits,
+dates by the calendar, addresses by their ranges) and then permuted within their
+own format by a keyed Feistel network: a card number becomes another valid card
+number, a date another date. The permutation is the same everywhere, so equal
+values stay linked across documents, different values stay different, and whoever
+holds the key can undo it. Runs as SQL expressions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.sources.tables import read_source
 
 ROUNDS = 8
-#: For trials; name a secret of your own in production.
-DEFAULT_KEY = "starsmith"
+#: The session's setting that holds the key.
+KEY_SETTING = "spark.starsmith.pseudonyms.secret"
 #: Characters that one network permutes at a time; longer runs are cut up.
 BLOCK = 16
 
@@ -33,9 +35,35 @@ CARD_FORMS = (r"(?<![\d-])(?=(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}|\d
               r"(?<![\d-])(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4})(?![\d-]))",
               rf"(?<![\d-])(?<!\d )(?=({CARD})(?![ -]?\d|-))")
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
-OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL, PHONE))
+#: With a country's prefix; with a leading zero, in pairs or as area and number; ten digits in one.
+OTHER_PHONES = (r"(?<![\w+])\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}(?!\d)|"
+                r"(?<![\w.,+-])0\d(?:[ .-]\d{2}){4}(?!\d)|(?<![\w.,+-])0\d{2,4}[ /-]\d{6,8}(?!\d)|"
+                r"(?<![\w.,+-])[2-9]\d{9}(?!\w|[.,-]\d)")
+PHONES = f"{PHONE}|{OTHER_PHONES}"
+OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL, PHONES))
+
+#: Characters of an international bank account number (IBAN), by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
+}
+ACCOUNT = r"(?<!\w)(?:" + "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()) + r")(?!\w)"
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 73,049 days, to 2099-12-31
+#: Permutations tried until a day-first date reads as one again; each fails for two dates in five.
+DATE_TURNS = 200
+
+
+def key_of(spark: SparkSession) -> str:
+    """The key that the session names as ``spark.starsmith.pseudonyms.secret``.
+    Without one, the session gets a random key: nobody can undo its pseudonyms,
+    and another session's differ."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(16))
+    return spark.conf.get(KEY_SETTING)
 
 
 def _mixed_in(key: str, kind: str, nth: int, half: Column, size: Column) -> Column:
@@ -131,6 +159,32 @@ def _card(value: Column, key: str) -> Column:
     return _in_format(value, r"\d", F.concat(payload, check_digit(payload)))
 
 
+def _account_remainder(account: Column) -> Column:
+    """The remainder by 97 of an account number without spaces, read with its
+    first four characters last and letters as 10 to 35."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+    worth = F.transform(F.filter(F.split(moved, ""), lambda c: c != ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(worth, F.lit(0), lambda total, w: (total * F.when(w > 9, 100).otherwise(10) + w) % 97)
+
+
+def is_account(value: Column) -> Column:
+    return _account_remainder(F.replace(value, F.lit(" "), F.lit(""))) == 1
+
+
+def accounts_in(text: Column) -> Column:
+    """The valid international bank account numbers in a text."""
+    return F.when(text.rlike(ACCOUNT), F.array_distinct(F.filter(F.regexp_extract_all(text, F.lit(f"({ACCOUNT})"), F.lit(1)), is_account)))
+
+
+def _account(value: Column, key: str) -> Column:
+    """Country and letters, which name the bank, stay; the digits are permuted, and the check digits fit again."""
+    account = F.replace(value, F.lit(" "), F.lit(""))
+    country, number = F.substr(account, F.lit(1), F.lit(2)), F.substr(account, F.lit(5))
+    new = _in_format(number, r"\d", permuted_run(_digits(number), 10, key, "account"))
+    return F.transform(F.array(new), lambda n: _in_format(value, "[A-Z0-9]", F.concat(
+        country, F.lpad((98 - _account_remainder(F.concat(country, F.lit("00"), n))).cast("string"), 2, "0"), n)))[0]
+
+
 def _date_of(value: Column) -> tuple[Column, Column]:
     """The day, and the format it is written in; null for impossible dates.
     With slashes, the month comes first where that is possible."""
@@ -141,13 +195,24 @@ def _date_of(value: Column) -> tuple[Column, Column]:
     return F.coalesce(*in_range), style
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """A keyed permutation of the days, as numbers from the first."""
+    pair = permuted(F.floor(day / DAYS[1]), day % DAYS[1], (F.lit(DAYS[0]), F.lit(DAYS[1])), key, "date")
+    return F.transform(F.array(pair), lambda p: p["a"] * DAYS[1] + p["b"])[0]
+
+
 def _date(value: Column, key: str) -> Column:
+    """Another date, written alike. A date is read as day-first only where its
+    day can't be a month, so a day-first date is permuted until that holds again;
+    otherwise it could meet the pseudonym of a month-first date."""
     day, style = _date_of(value)
-    number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-    pair = permuted(F.floor(number / DAYS[1]), number % DAYS[1], (F.lit(DAYS[0]), F.lit(DAYS[1])), key, "date")
-    new = F.transform(F.array(pair), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"),
-                                                          (p["a"] * DAYS[1] + p["b"]).cast("int")))[0]
-    written = [F.when(style == f, F.date_format(new, f)) for f in ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy")]
+    first = F.lit(FIRST_DAY).cast("date")
+    date = lambda n: F.date_add(first, n.cast("int"))
+    new = _other_day(F.datediff(day, first).cast("long"), key)
+    day_first = F.aggregate(F.sequence(F.lit(1), F.lit(DATE_TURNS)), new, lambda n, _: F.when(
+        F.dayofmonth(date(n)) > 12, n).otherwise(_other_day(n, key)))
+    written = [F.when(style == f, F.date_format(date(day_first if f.startswith("d") else new), f))
+               for f in ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy")]
     return F.coalesce(*written)
 
 
@@ -182,9 +247,10 @@ def _secret(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    number = F.substr(value, F.length(country) + 1)
-    return F.concat(country, _in_format(number, r"\d", permuted_run(_digits(number), 10, key, "phone")))
+    """The country's prefix and the next digit, which may be a leading zero, stay."""
+    kept = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-]))?\D*\d", 0)
+    number = F.substr(value, F.length(kept) + 1)
+    return F.concat(kept, _in_format(number, r"\d", permuted_run(_digits(number), 10, key, "phone")))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -196,27 +262,34 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(DATE), F.coalesce(_date(value, key), value))
             .when(whole(SOCIAL), _in_format(value, r"\d", permuted_run(_digits(value), 10, key, "social")))
             .when(whole(CARD) & is_card(value), _card(value, key))
-            .when(whole(PHONE), _phone(value, key))
+            .when(whole(ACCOUNT), _account(value, key))
+            .when(whole(PHONES), _phone(value, key))
             .otherwise(value))
 
 
-def with_pseudonyms(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def with_pseudonyms(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced and everything else as
     it was; null texts stay null. ``n_chars``, if there, still fits, as every
     pseudonym has the length of its value, up to addresses and dates, whose
-    numbers may have fewer digits; it is counted anew for changed texts."""
-    text, sought = F.col("text"), F.col("_sought")
-    # Only valid card numbers are looked for, so that an invalid one never hides what is next to it.
-    cards = F.array_join(F.col("_cards"), "|")
-    pattern = F.when(F.size("_cards") > 0, F.concat(F.lit(r"(?<![\d-])(?:"), cards, F.lit(rf")(?![\d-])|{OTHERS}"))).otherwise(OTHERS)
-    docs_sought = docs.withColumn("_cards", cards_in(text)).withColumn("_sought", pattern)
+    numbers may have fewer digits; it is counted anew for changed texts. Without
+    ``key``, the session's is taken (``key_of``)."""
+    key = key or key_of(docs.sparkSession)
+    # The documents' own columns go along in one, so that they may have any names.
+    text = F.col("row.text")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    # Only valid numbers are looked for, so that an invalid one never hides what is next to it.
+    numbers = F.concat(F.coalesce(accounts_in(text), F.array()), F.coalesce(cards_in(text), F.array()))
+    pattern = F.when(F.size("numbers") > 0, F.concat(
+        F.lit(r"(?<![\d-])(?:"), F.array_join("numbers", "|"), F.lit(rf")(?![\d-])|{OTHERS}"))).otherwise(OTHERS)
+    rows = rows.withColumn("numbers", numbers).withColumn("sought", pattern)
+    sought = F.col("sought")
     between = F.split(text, sought, -1)
     found = F.transform(F.regexp_extract_all(text, F.concat(F.lit("("), sought, F.lit(")")), F.lit(1)), lambda v: pseudonym(v, key))
     woven = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = docs_sought.withColumn("text", F.when((F.size("_cards") > 0) | text.rlike(OTHERS), woven).otherwise(text)).select(*docs.columns)
-    if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
+    rows = rows.select("row", F.when((F.size("numbers") > 0) | text.rlike(OTHERS), woven).otherwise(text).alias("text"))
+    replaced = {"text": F.col("text"), "n_chars": F.when(F.col("row").getField("n_chars").isNotNull(), F.length("text").cast("long"))
+                if "n_chars" in docs.columns else None}
+    return rows.select(*[replaced.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pseudonymised_documents(spark, source_dir: str) -> DataFrame:
