@@ -81,6 +81,10 @@ def interpurchase_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.interpurchase_days(star_lines(spark, source_dir))
 
 
+def repurchase_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repurchase_survival(star_lines(spark, source_dir, customers=True))
+
+
 def pareto_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.pareto_customers(star_lines(spark, source_dir))
 

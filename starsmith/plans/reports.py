@@ -184,6 +184,28 @@ def interpurchase_days(lines: DataFrame) -> DataFrame:
         "cliente_ID", "order_days", (F.col("_span") / (F.col("order_days") - 1)).alias("avg_gap_days"))
 
 
+def repurchase_survival(lines: DataFrame) -> DataFrame:
+    """How long customers of a segment wait before they order again: the share
+    still waiting after each number of days (Kaplan and Meier's estimate).
+    Waits that are still open count as long as they were observed."""
+    dated = lines.where(F.col("cliente_ID").isNotNull() & F.col("order_date").isNotNull())
+    days = dated.groupBy("cliente_ID", "order_date").agg(F.first("segmento").alias("segmento"))
+    again = F.lead("order_date").over(Window.partitionBy("cliente_ID").orderBy("order_date"))
+    waits = days.select("segmento", F.datediff(again, "order_date").alias("waited"),
+                        F.when(again.isNull(), F.col("order_date")).alias("open_since"))
+    # From here on, a segment has no more rows than the calendar has days, twice.
+    counts = waits.groupBy("segmento", "waited", "open_since").agg(F.count(F.lit(1)).alias("waits"))
+    # The last day of all is some customer's last one, and so the start of an open wait.
+    last_day = F.max("open_since").over(Window.partitionBy(F.lit(0)))
+    lengths = counts.select("segmento", F.coalesce("waited", F.datediff(last_day, "open_since")).cast("bigint").alias("days"),
+                            "waits", F.when(F.col("waited").isNotNull(), F.col("waits")).otherwise(0).alias("ended"))
+    by_length = lengths.groupBy("segmento", "days").agg(F.sum("waits").alias("waits"), F.sum("ended").alias("repurchased"))
+    longer = Window.partitionBy("segmento").orderBy(F.desc("days"))
+    ended = by_length.withColumn("at_risk", F.sum("waits").over(longer)).where("repurchased > 0")
+    return ended.select("segmento", "days", "at_risk", "repurchased", F.product(1 - F.col("repurchased") / F.col("at_risk")).over(
+        Window.partitionBy("segmento").orderBy("days")).alias("still_waiting"))
+
+
 def pareto_customers(lines: DataFrame, share: float = 0.8) -> DataFrame:
     """Top customers by sales until their running share reaches ``share``.
 
