@@ -36,9 +36,9 @@ CARD_FORMS = (r"(?<![\d-])(?=(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}|\d
               rf"(?<![\d-])(?<!\d )(?=({CARD})(?![ -]?\d|-))")
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
 #: With a country's prefix; with a leading zero, in pairs or as area and number; ten digits in one.
-OTHER_PHONES = (r"(?<![\w+])\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}(?!\d)|"
+OTHER_PHONES = (r"(?=[+\d])(?:(?<![\w+])\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}(?!\d)|"
                 r"(?<![\w.,+-])0\d(?:[ .-]\d{2}){4}(?!\d)|(?<![\w.,+-])0\d{2,4}[ /-]\d{6,8}(?!\d)|"
-                r"(?<![\w.,+-])[2-9]\d{9}(?!\w|[.,-]\d)")
+                r"(?<![\w.,+-])[2-9]\d{9}(?!\w|[.,-]\d))")
 PHONES = f"{PHONE}|{OTHER_PHONES}"
 OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL, PHONES))
 
@@ -49,7 +49,8 @@ ACCOUNT_LENGTHS = {
     26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
     31: "MT SC", 32: "LC",
 }
-ACCOUNT = r"(?<!\w)(?:" + "|".join(
+#: The look ahead spares most places in a text the long alternation.
+ACCOUNT = r"(?=[A-Z]{2}\d\d)(?<!\w)(?:" + "|".join(
     rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()) + r")(?!\w)"
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 73,049 days, to 2099-12-31
