@@ -275,8 +275,9 @@ def sales_quantiles_by_subcategory(lines: DataFrame, ranges: int | None = None)
     rows is thus spread over all value ranges instead of one task.
     """
     value = "monto_ventas"
-    freq = (lines.where(F.col(value).isNotNull())
-            .groupBy("subcategoria", value).agg(_rows().alias("_c")))
+    # Stored, as the split points, the range totals and the running counts all read it.
+    freq = stored(lines.where(F.col(value).isNotNull())
+                  .groupBy("subcategoria", value).agg(_rows().alias("_c")), "value-counts")
     splits = range_splits(freq, [value], ranges)[value]
     ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_r").transform(freq)
     cells = ranged.groupBy("subcategoria", "_r").agg(F.sum("_c").alias("_cell"))
