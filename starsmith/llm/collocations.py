@@ -74,10 +74,11 @@ def word_chunks(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pylist([row], schema=_CHUNK)
 
         for batch in batches:
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
                 lang = NO_LANGUAGE if lang is None else lang
                 numbers, texts = open_chunks[lang]
-                for words in split_words((text or "").encode().translate(_PLAIN).replace(_END, b" " + _END + b" ")):
+                raw = text.as_buffer().to_pybytes() if text.is_valid else b""  # one text at a time leaves Arrow's memory
+                for words in split_words(raw.translate(_PLAIN).replace(_END, b" " + _END + b" ")):
                     texts.append(np.fromiter(map(numbers.__getitem__, words), dtype=np.int32, count=len(words)))
                     sizes[lang] += len(words)
                 texts.append(np.zeros(1, dtype=np.int32))
