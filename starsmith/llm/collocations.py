@@ -38,6 +38,9 @@ NO_LANGUAGE = "und"
 #: Phrases in one trie: some 20 MB sent to each task at a time.
 TRIE_PHRASES = 1_000_000
 CHUNK_WORDS = 400_000
+#: Chunks, or texts, that go to Python together. A chunk takes some megabytes.
+ROWS_AT_A_TIME = 8
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 #: Ends a piece of text. No UTF-8 text has this byte.
 _END = b"\xff"
@@ -47,6 +50,17 @@ _CHUNK = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("text", pa.
                     ("words", pa.list_(pa.string()))])
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored, while few rows at a time go to Python."""
+    conf = df.sparkSession.conf
+    chosen = conf.get(_BATCH_ROWS)
+    conf.set(_BATCH_ROWS, ROWS_AT_A_TIME)
+    try:
+        return stored(df, purpose)
+    finally:
+        conf.set(_BATCH_ROWS, chosen)
+
+
 def word_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` (text, lang) as chunks of whole texts of one language: ``text``, the
     number of each word among the chunk's ``words``, with 0 between pieces, and
@@ -217,12 +231,12 @@ def collocations(docs: DataFrame, best: int = BEST) -> DataFrame:
     empty and a null language is ``und``. Repeated rows count as often as they
     occur. Two words of one language share a key once in about 2**64 pairs.
     """
-    chunks = stored(word_chunks(docs), "word-chunks")
-    words = stored(_word_counts(chunks).filter(F.col("n") >= LEAST), "frequent-words")
+    chunks = _stored(word_chunks(docs), "word-chunks")
+    words = _stored(_word_counts(chunks).filter(F.col("n") >= LEAST), "frequent-words")
     frequent = [words.select("phrase", "n")]
     for length in range(1, LONGEST):
-        frequent.append(stored(longer_phrases(chunks, frequent[-1], length), "frequent-phrases"))
-    counts = stored(phrase_counts(chunks, reduce(DataFrame.unionByName, frequent)), "phrase-counts")
+        frequent.append(_stored(longer_phrases(chunks, frequent[-1], length), "frequent-phrases"))
+    counts = _stored(phrase_counts(chunks, reduce(DataFrame.unionByName, frequent)), "phrase-counts")
 
     kept = cohesion(counts).join(covered_phrases(counts), "phrase", "left_anti")
     keys = kept.select("*", F.posexplode(F.transform(F.sequence(F.lit(0), _size("phrase") - 1), lambda i: _part("phrase", i, F.lit(1)))).alias("at", "key"))
