@@ -14,9 +14,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsmith.operators.ordered import stored
 from starsmith.plans.loads import staged_order_lines
 from starsmith.plans.report_jobs import star_lines
 
+#: Partners of a product that are joined together.
+BLOCK = 32
+
 
 def order_baskets(lines: DataFrame) -> DataFrame:
     """One row per order with at least one product: ``items``, sorted by code point."""
@@ -62,6 +66,21 @@ def products_in_orders(lines: DataFrame) -> DataFrame:
     return lines.select("orden_ID", "producto_ID").dropna().distinct()
 
 
+def _reachable(owned: DataFrame, ranked: DataFrame, bars: DataFrame, most: int) -> DataFrame:
+    """The rules of ``ranked`` that can still give a customer one of its ``most`` best
+    products: (cliente_ID, item_b, score).
+
+    A customer with n products finds its best among the first n + ``most`` partners of
+    each, none below its bar. Partners are joined in blocks, so no others are read.
+    """
+    lengths = ranked.groupBy("item_a").agg(F.max("place").alias("length"))
+    sizes = owned.groupBy("cliente_ID").agg(F.count(F.lit(1)).alias("has")).join(bars, "cliente_ID", "left")
+    reach = owned.join(sizes, "cliente_ID").join(lengths, "item_a").withColumn("reach", F.least("length", F.col("has") + most))
+    blocks = reach.select("cliente_ID", "item_a", "bar", "reach", F.explode(F.sequence(F.lit(0), F.expr(f"(reach - 1) div {BLOCK}"))).alias("block"))
+    found = blocks.join(ranked.withColumn("block", F.expr(f"(place - 1) div {BLOCK}")), ["item_a", "block"])
+    return found.where((F.col("place") <= F.col("reach")) & (F.col("score") >= F.coalesce("bar", F.lit(0.0)))).select("cliente_ID", "item_b", "score")
+
+
 def recommendations(purchases: DataFrame, most: int = 5, min_orders: int = 3) -> DataFrame:
     """Up to ``most`` products for each customer of ``purchases`` (cliente_ID,
     orden_ID, producto_ID) among those that it has not bought.
@@ -69,17 +88,28 @@ def recommendations(purchases: DataFrame, most: int = 5, min_orders: int = 3) ->
     A product scores the highest confidence of any rule from a product that
     the customer has bought: the share of that product's baskets that hold
     both. Ties go to the smaller id.
+
+    The first partners of each product give every customer a bar, the score of its
+    last place so far. Only rules that reach it are then compared.
     """
     bought = products_in_orders(purchases)
     pairs = pairs_in_baskets(bought, min_orders)
     both = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "orders"))
     sizes = bought.groupBy(F.col("producto_ID").alias("item_a")).agg(F.count(F.lit(1)).alias("baskets"))
     confidence = both.join(sizes, "item_a").select("item_a", "item_b", (F.col("orders") / F.col("baskets")).alias("score"))
-    owned = purchases.select("cliente_ID", F.col("producto_ID").alias("item_a")).dropna().distinct()
-    scored = owned.join(confidence, "item_a").groupBy("cliente_ID", "item_b").agg(F.max("score").alias("score"))
-    fresh = scored.join(owned.withColumnRenamed("item_a", "item_b"), ["cliente_ID", "item_b"], "left_anti")
-    best = Window.partitionBy("cliente_ID").orderBy(F.desc("score"), "item_b")
-    return fresh.withColumn("position", F.row_number().over(best).cast("bigint")).where(F.col("position") <= most).select(
+    partners = Window.partitionBy("item_a").orderBy(F.desc("score"), "item_b")
+    ranked = stored(confidence.withColumn("place", F.row_number().over(partners)), "ranked-partners")
+    owned = stored(purchases.select("cliente_ID", F.col("producto_ID").alias("item_a")).dropna().distinct(), "owned-products")
+    order = Window.partitionBy("cliente_ID").orderBy(F.desc("score"), "item_b")
+
+    def best(rules: DataFrame) -> DataFrame:
+        scored = rules.groupBy("cliente_ID", "item_b").agg(F.max("score").alias("score"))
+        fresh = scored.join(owned.withColumnRenamed("item_a", "item_b"), ["cliente_ID", "item_b"], "left_anti")
+        return fresh.withColumn("position", F.row_number().over(order).cast("bigint")).where(F.col("position") <= most)
+
+    first = best(owned.join(ranked.where(F.col("place") <= most), "item_a").select("cliente_ID", "item_b", "score"))
+    bars = stored(first.where(F.col("position") == most).select("cliente_ID", F.col("score").alias("bar")), "customer-bars")
+    return best(_reachable(owned, ranked, bars, most)).select(
         F.col("cliente_ID").alias("customer_id"), "position", F.col("item_b").alias("product_id"), "score")
 
 

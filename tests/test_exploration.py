@@ -120,3 +120,10 @@ def test_recommendations_match_sql(spark, sf01):
     expected = rows_of_sql(duck(sf01), statement("product_recommendations"))
     assert expected
     assert_same_rows(rows_of_spark(baskets.product_recommendations(spark, sf01)), expected)
+
+
+def test_customers_meet_only_partners_that_can_be_among_their_best(spark):
+    ranked = spark.range(1, 1001).selectExpr("'often' item_a", "concat('p', id) item_b", "1 / id score", "cast(id as int) place")
+    owned = spark.range(10).selectExpr("concat('c', id) cliente_ID", "'often' item_a")
+    bars = spark.createDataFrame([("c0", 0.4)], "cliente_ID string, bar double")
+    assert baskets._reachable(owned, ranked, bars, 5).count() == 9 * 6 + 2
