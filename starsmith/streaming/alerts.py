@@ -2,78 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsmith.functions.parsing import date_ok, try_long
-from starsmith.sources.tables import stream_source
-from starsmith.streaming.deliveries import DELIVERY, SECOND_DELIVERY, sink_paths, run_to_sink
+from starsmith.sources.tables import has_committed_child, stream_source
+from starsmith.streaming.deliveries import DELIVERY, SECOND_DELIVERY, sink_paths, write_batches
 
 PATIENCE_DAYS = 2
 LATENESS_DAYS = 5
 _DAY = 86_400_000_000  # microseconds
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ARRIVALS = "line long, waiting struct<at: long, delivery: int, row_ord: long, order_id: string>, shipped long"
 
 
 def line_events(delivered: DataFrame, delivery: int) -> DataFrame:
-    """What the alerts need of each delivered line with a whole number as row_id:
-    when it arrived and whether it had shipped."""
-    return delivered.select(try_long(F.col("row_id")).alias("line"), "delivered_at", F.unix_micros("delivered_at").alias("at"),
-                            F.lit(delivery).alias("delivery"), "row_ord", "order_id", date_ok(F.col("ship_date")).alias("shipped")
-                            ).where("line IS NOT NULL")
+    """What the alerts need of each delivered line: its row_id as a whole number (or
+    null), when it arrived and whether it had shipped."""
+    return delivered.select(try_long(F.col("row_id")).alias("line"), F.unix_micros("delivered_at").alias("at"),
+                            F.lit(delivery).alias("delivery"), "row_ord", "order_id",
+                            F.coalesce(date_ok(F.col("ship_date")), F.lit(False)).alias("shipped"))
 
 
-def overdue_lines(events: DataFrame, patience_days: int = PATIENCE_DAYS, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """One alert per line of the stream ``events`` that hasn't shipped
-    ``patience_days`` after it first arrived without a ship date.
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Each line's first event without a ship date, and the time of its first one with it."""
+    return events.where("line IS NOT NULL").groupBy("line").agg(
+        F.min(F.when(~F.col("shipped"), F.struct("at", "delivery", "row_ord", "order_id"))).alias("waiting"),
+        F.min(F.when(F.col("shipped"), F.col("at"))).alias("shipped"))
 
-    An alert is decided once the stream is ``lateness_days`` past that deadline, to
-    the millisecond, so lines may arrive in any order within that time. The state
-    keeps each line's first arrivals, and that a line is decided.
+
+def overdue_lines(arrivals: DataFrame, now: int, patience_days: int = PATIENCE_DAYS, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """One alert per line of ``arrivals`` (first arrivals of any batches) that hasn't
+    shipped ``patience_days`` after it first arrived without a ship date.
+
+    An alert is decided once ``now``, the latest arrival in microseconds, is
+    ``lateness_days`` past that deadline, so lines may arrive in any order within that time.
     """
-    patience = patience_days * _DAY
-
-    def decide(key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, delivery, row_ord, order_id, shipped, decided = state.get if state.exists else (None, None, None, None, None, False)
-        if state.hasTimedOut:
-            if shipped is None or shipped > waiting + patience:
-                yield pd.DataFrame({"row_id": [key[0]], "order_id": [order_id], "waiting": [waiting]})
-            state.update((None, None, None, None, None, True))
-            return
-        for frame in frames:
-            for at, n, place, order, has_shipped in zip(*(frame[c].tolist() for c in ("at", "delivery", "row_ord", "order_id", "shipped"))):
-                if has_shipped:
-                    shipped = at if shipped is None else min(shipped, at)
-                elif waiting is None or (at, n, place) < (waiting, delivery, row_ord):
-                    waiting, delivery, row_ord, order_id = at, n, place, order
-        if decided:
-            return
-        state.update((waiting, delivery, row_ord, order_id, shipped, False))
-        if waiting is not None:
-            state.setTimeoutTimestamp(max((waiting + patience) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-
-    alerts = events.withWatermark("delivered_at", f"{lateness_days} days").groupBy("line").applyInPandasWithState(
-        decide, "row_id long, order_id string, waiting long",
-        "waiting long, delivery int, row_ord long, order_id string, shipped long, decided boolean",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("row_id", "order_id", F.timestamp_micros("waiting").alias("first_waiting"),
-                         F.timestamp_micros(F.col("waiting") + patience).alias("deadline"))
+    deadline = F.col("waiting.at") + patience_days * _DAY
+    lines = arrivals.groupBy("line").agg(F.min("waiting").alias("waiting"), F.min("shipped").alias("shipped"))
+    late = lines.where((deadline <= now - lateness_days * _DAY) & (F.col("shipped").isNull() | (F.col("shipped") > deadline)))
+    return late.select(F.col("line").alias("row_id"), "waiting.order_id", F.timestamp_micros("waiting.at").alias("first_waiting"),
+                       F.timestamp_micros(deadline).alias("deadline"))
+
+
+def raise_alerts(spark: SparkSession, output: str) -> None:
+    """Add the alerts that are decided by now and weren't raised before."""
+    now = spark.read.schema("at long").parquet(f"{output}/latest").agg(F.max("at")).first()[0]
+    if now is None:
+        return
+    alerts = overdue_lines(spark.read.schema(_ARRIVALS).parquet(f"{output}/lines"), now)
+    if has_committed_child(spark, f"{output}/alerts"):
+        alerts = alerts.join(spark.read.parquet(f"{output}/alerts").select("row_id"), "row_id", "left_anti")
+    alerts.write.parquet(f"{output}/alerts/raised={uuid.uuid4().hex}")
 
 
 def overdue_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alerts over two deliveries. The stream stops after the first one and goes on
-    from its checkpoint with the second; waiting lines are kept on disk meanwhile."""
+    """Alerts over two deliveries. The stream stops after the first one and goes on with
+    the second; the lines' first arrivals are stored meanwhile. Each delivery has a
+    checkpoint of its own, so a repeated run takes in only new files."""
     output, checkpoint = sink_paths(spark, source_dir, "overdue_order_alerts")
-    chosen = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        for n, name in enumerate((DELIVERY, SECOND_DELIVERY), 1):
-            run_to_sink(overdue_lines(line_events(stream_source(spark, source_dir, name), n)), output, checkpoint)
-    finally:
-        spark.conf.set(_STATE_STORE, chosen)
-    return spark.read.parquet(output)
+    for n, name in enumerate((DELIVERY, SECOND_DELIVERY), 1):
+        write_batches(line_events(stream_source(spark, source_dir, name), n), output, f"{checkpoint}/{name}",
+                      lambda batch, n=n: {f"lines/delivery={n}": first_arrivals(batch),
+                                          f"latest/delivery={n}": batch.agg(F.max("at").alias("at"))})
+        raise_alerts(spark, output)
+    return spark.read.parquet(f"{output}/alerts").drop("raised")

@@ -52,3 +52,14 @@ def test_a_line_shipped_in_the_next_delivery_raises_no_alert(spark, tmp_path):
     found = rows_of_spark(alerts.overdue_order_alerts(spark, str(tmp_path)))
     assert_same_rows(found, [(2, "b", at(1), at(3)), (4, "d", at(9), at(11))])
     assert_same_rows(found, _expected(spark, tmp_path))
+
+
+def test_any_delivered_row_moves_the_time_on(spark, tmp_path):
+    at = lambda day: datetime.datetime(2015, 1, day)
+    # Invented deliveries; the latest row has no number.
+    for name, rows in (("order_lines_delta", [(1, at(1), "1", "a", None)]), ("order_lines_delta_2", [(1, at(8), "x", "b", None)])):
+        spark.createDataFrame(rows, "row_ord long, delivered_at timestamp, row_id string, order_id string, ship_date string").write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    found = rows_of_spark(alerts.overdue_order_alerts(spark, str(tmp_path)))
+    assert_same_rows(found, [(1, "a", at(1), at(3))])
+    assert_same_rows(found, _expected(spark, tmp_path))
