@@ -135,11 +135,13 @@ def build_fact(staged: DataFrame, fact: Fact, dims: Mapping[str, DataFrame],
 
     ``dims`` maps a dimension's table name to its built or stored table; only
     its key and natural-key columns are read. Lookups are null-safe left
-    joins, so a missing member gives a null key and never drops the row.
+    joins, so a missing member gives a null key and never drops the row. The
+    dimensions with the longest natural keys come first: later joins then move
+    their surrogate keys instead.
     ``extra`` source columns are kept after the fact's own columns.
     """
     row = staged
-    for dim in fact.dimensions:
+    for dim in sorted(fact.dimensions, key=lambda d: -len(d.natural)):
         row = lookup_key(row, dims[dim.table], dim)
     for src, key in fact.dates.roles:
         role = dates.select(F.col(fact.dates.date).alias(f"_{key}_date"), F.col(fact.dates.key).alias(key))

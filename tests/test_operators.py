@@ -14,6 +14,9 @@ from starsmith.operators.keys import dense_key, first_wins
 from starsmith.operators.ordered import stored_in_order
 from starsmith.operators.ranking import global_position
 from starsmith.operators.sequences import change_runs, prefix_sum
+from starsmith.plans.retail import SALES
+from starsmith.plans.star import build_fact
+from starsmith.sources.extract import SOURCE_COLUMNS, stage_extract
 
 
 def _orders(n, seed):
@@ -93,3 +96,17 @@ def test_global_position_spreads_tied_values(spark):
     for n, (r, (i, v)) in enumerate(zip(out, sorted(rows, key=lambda x: (-x[1], x[0])), strict=True), 1):
         total += v
         assert (r.id, r.position, r.total) == (i, n, total)
+
+
+def test_first_wins_moves_no_rows_to_look_up_attributes(spark):
+    df = spark.createDataFrame([(3, "a", "late"), (1, "a", None), (2, None, "x")], "row_ord long, key string, attr string")
+    assert "Join" not in first_wins(df, ["key"], ["attr"])._jdf.queryExecution().toString()
+
+
+def test_long_natural_keys_are_looked_up_first(spark):
+    staged = stage_extract(spark.createDataFrame([], ", ".join(f"{c} string" for c in SOURCE_COLUMNS) + ", row_ord long"))
+    dims = {d.table: spark.createDataFrame([], ", ".join(f"{c} {'long' if c == d.key else 'string'}" for c in d.columns)) for d in SALES.dimensions}
+    dates = spark.createDataFrame([], "id_tiempo long, fecha_completa date")
+    plan = build_fact(staged, SALES, dims, dates)._jdf.queryExecution().analyzed().toString()
+    keys = sorted((d.key for d in SALES.dimensions), key=lambda key: -plan.index(f"_{key}_n0"))  # the plan starts with the last join
+    assert keys[0] == "id_ubicGeografica"
