@@ -65,6 +65,8 @@ class PhraseTrie:
             at = next((g for g in gaps.tolist() if not taken[g + spread].any()), end)
             if len(gaps) < _GAPS_TRIED:
                 gap = min(end, gap + 512)
+            elif at == end:  # gaps too narrow for these followers are left to single ones
+                gap = int(gaps[-1]) + 1
             taken[at + spread] = True
             end = max(end, at + int(spread[-1]) + 1)
             base[parent[starts[nth]]] = at - own[0]

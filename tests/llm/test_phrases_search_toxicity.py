@@ -93,6 +93,12 @@ def test_trie_follows_exactly_its_phrases():
                          if i + k <= len(text) and tuple(text[i:i + k].tolist()) in phrases}
 
 
+def test_trie_of_many_phrases_leaves_little_room_free():
+    words = np.random.default_rng(5).zipf(1.3, (60_000, LONGEST)).astype(np.uint64) % 50_000 + 1
+    trie = PhraseTrie(np.unique(words, axis=0))
+    assert len(trie.base) < 2 * np.count_nonzero(trie.check >= 0)
+
+
 def plain_search(texts, queries, k):
     term = re.compile(ranked_search.TERM)
     known = [(i, term.findall(lower(t))) for i, t, _ in texts if i is not None and term.search(t or "")]
