@@ -36,7 +36,7 @@ def traced_fact(lines: DataFrame, dims: dict[str, DataFrame], delivery: int) ->
 def first_load(staged: DataFrame, wh: Warehouse) -> None:
     """Build the dimensions and the fact anew from the extract, as delivery 0.
     Deliveries loaded before can be loaded again."""
-    staged = stored(staged, "extract-lines")
+    staged = stored(staged, "extract-lines", compression="zstd")
     load_star(wh.spark, staged, wh, DIMENSIONS, stage_once=False)
     wh.replace({SALES.table: traced_fact(staged, {t: wh.table(t) for t in DIMENSIONS}, 0)})
 
@@ -48,7 +48,7 @@ def load_delivery(raw: DataFrame, wh: Warehouse, delivery: int) -> None:
     if load in wh.loads(SALES.table):
         return
     valid, rejected = split_delivery(raw)
-    valid = stored(valid, "valid-lines")
+    valid = stored(valid, "valid-lines", compression="zstd")
     wh.add(REJECTED, rejected.withColumn("delivery", F.lit(delivery)), load)
     wh.add(SALES.table, traced_fact(valid, add_members(wh, valid, load), delivery), load)
 

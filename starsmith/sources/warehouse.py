@@ -66,7 +66,7 @@ class Warehouse:
     def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` for table ``name`` under a path of its own, which is returned. Readers don't see it yet."""
         path = f"{self.root}/files/{name}/{uuid.uuid4().hex}"
-        df.write.format(self.fmt).save(path)
+        df.write.format(self.fmt).option("compression", "zstd").save(path)
         return path
 
     def read(self, path: str) -> DataFrame:
@@ -76,6 +76,8 @@ class Warehouse:
     def _add_partition(self, stored: str, load: str, path: str) -> None:
         self.spark.sql(f"ALTER TABLE {_name(self.database, stored)} ADD IF NOT EXISTS "
                        f"PARTITION ({LOAD} = {_text(load)}) LOCATION {_text(path)}")
+        # Spark takes a table without a size for a huge one, and would move all fact rows to look up a small dimension.
+        self.spark.sql(f"ANALYZE TABLE {_name(self.database, stored)} COMPUTE STATISTICS NOSCAN")
 
     def publish(self, paths: Mapping[str, str], load: str = FIRST_LOAD) -> None:
         """Make the written ``paths`` the whole content of their tables, one after

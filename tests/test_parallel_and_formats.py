@@ -6,7 +6,7 @@ import pytest
 
 from starsmith.plans import parallel_loads, successive_loads
 from starsmith.plans.delivery import split_delivery
-from starsmith.plans.loads import staged_order_lines
+from starsmith.plans.loads import fact_against_stored, load_star, staged_order_lines
 from starsmith.plans.sql import statement
 from starsmith.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -44,3 +44,10 @@ def test_warehouse_can_be_kept_as_orc(spark, sf001, tmp_path):
         assert rows["h_ventas"] == (lines, lines + valid)
     with pytest.raises(ValueError, match="unknown table format"):
         Warehouse(spark, "none", fmt="made-up")
+
+
+def test_lookups_of_small_stored_dimensions_leave_fact_rows_in_place(spark, sf001, tmp_path):
+    staged, wh = staged_order_lines(spark, sf001), Warehouse(spark, "sized_tables", f"{tmp_path}/star")
+    load_star(spark, staged, wh, successive_loads.DIMENSIONS, stage_once=False)
+    plan = fact_against_stored(staged, wh)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 6 and "SortMergeJoin" not in plan
