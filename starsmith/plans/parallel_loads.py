@@ -43,7 +43,7 @@ def warehouse_parallel_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stored table its rows, and the fact's references that lack a row in it."""
     wh = work_warehouse(spark, source_dir, "parallel_loads")
     # Parsed once for all jobs.
-    load_side_by_side(stored(staged_order_lines(spark, source_dir), "parallel-lines"), wh)
+    load_side_by_side(stored(staged_order_lines(spark, source_dir), "parallel-lines", compression="zstd"), wh)
     fact = wh.table(SALES.table)
     rows = [(t, wh.table(t).count(), dangling(fact, wh.table(t), key, columns)) for t, (key, columns) in REFERENCES.items()]
     return spark.createDataFrame([*rows, (SALES.table, fact.count(), 0)], "table_name string, rows_out long, dangling long")
