@@ -22,10 +22,10 @@ class PhraseTrie:
 
     def __init__(self, phrases: np.ndarray):
         self.phrases = phrases
-        self._words = np.unique(phrases[phrases != 0])
-        self._bits = max(1, (len(self._words).bit_length() + 1) // 2)
+        self.words = np.unique(phrases[phrases != 0])
+        self._bits = max(1, (len(self.words).bit_length() + 1) // 2)
         self._mask = (1 << self._bits) - 1
-        codes = np.searchsorted(self._words, phrases)
+        codes = np.searchsorted(self.words, phrases)
         lengths = (phrases != 0).sum(axis=1)
         node, parents, digits, total = np.zeros(len(phrases), dtype=np.int64), [[0]], [[0]], 1
         for nth in range(2 * phrases.shape[1]):
@@ -78,10 +78,10 @@ class PhraseTrie:
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """The trie's codes of words, -1 for words in none of its phrases."""
-        if not len(self._words):
+        if not len(self.words):
             return np.full(len(words), -1, dtype=np.int32)
-        at = np.minimum(np.searchsorted(self._words, words), len(self._words) - 1)
-        return np.where(self._words[at] == words, at, -1).astype(np.int32)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, -1).astype(np.int32)
 
     def walk(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1, 2 ... words: the positions of ``text`` (codes) where so many

@@ -80,6 +80,26 @@ def test_several_small_tries_find_the_same(docs, texts, monkeypatch):
     assert sorted(tuple(r) for r in got.collect()) == plain_collocations(few, 2_000) != []
 
 
+def test_many_languages_share_the_memory_of_open_chunks(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "CHUNK_WORDS", 100)
+    rows = [("a b c", f"made-up {n % 40}") for n in range(200)]
+    chunks = collocations.word_chunks(spark.createDataFrame(rows, "text string, lang string").coalesce(1)).collect()
+    assert sum(c.n_words for c in chunks) == 600 and len(chunks) > 40
+
+
+def test_phrases_are_summed_under_short_codes(docs, monkeypatch):
+    store, moved = collocations._stored, []
+
+    def noted(df, purpose, *rows, **options):
+        moved.extend([df.dtypes] if purpose == "phrase-codes" else [])
+        return store(df, purpose, *rows, **options)
+
+    monkeypatch.setattr(collocations, "_stored", noted)
+    collocations.collocations(docs)
+    assert len(moved) == LONGEST  # one for each longer length, and the counts of all
+    assert all(kind == "bigint" for columns in moved for _, kind in columns)
+
+
 def test_trie_follows_exactly_its_phrases():
     rng = np.random.default_rng(5)
     for words in (1, 3, 40, 900):
