@@ -9,6 +9,7 @@ with many followers short.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 
@@ -76,6 +77,12 @@ class PhraseTrie:
         base[parent[single]] = holes - digit[single]
         return base
 
+    def without_phrases(self) -> PhraseTrie:
+        """The same trie for tasks that only follow texts: a third smaller, as it can't spell its phrases."""
+        lean = copy(self)
+        del lean.phrases
+        return lean
+
     def codes(self, words: np.ndarray) -> np.ndarray:
         """The trie's codes of words, -1 for words in none of its phrases."""
         if not len(self.words):

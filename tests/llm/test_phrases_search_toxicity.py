@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -100,6 +101,43 @@ def test_phrases_are_summed_under_short_codes(docs, monkeypatch):
     assert all(kind == "bigint" for columns in moved for _, kind in columns)
 
 
+def test_texts_are_unpacked_a_few_at_a_time(spark, docs, monkeypatch):
+    """A task would otherwise hold all chunks of a file at once."""
+    store, names, read = collocations.stored, ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"), {}
+
+    def noted(df, purpose, **options):
+        read[purpose] = {int(spark.conf.get(name)) for name in names}
+        return store(df, purpose, **options)
+
+    before = [spark.conf.get(name) for name in names]
+    monkeypatch.setattr(collocations, "stored", noted)
+    collocations.collocations(docs)
+    assert read["word-chunks"] == {collocations.TEXTS_AT_A_TIME}
+    assert read["frequent-words"] == read["phrase-codes"] == {collocations.CHUNKS_AT_A_TIME}
+    assert [spark.conf.get(name) for name in names] == before
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def left():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if "shuffle_" in f}
+
+    before = left()
+    assert len(collocations._stored(spark.range(100).groupBy("id").count(), "made-up").collect()) == 100
+    for _ in range(100):  # Spark removes them in the background
+        if not left() - before:
+            break
+        time.sleep(0.1)
+    assert not left() - before
+
+
+def test_no_phrases_need_no_python_processes(spark):
+    chunks = spark.createDataFrame([(b"", 0)], "text binary, n_words long")
+    none = collocations._together(iter([]), chunks)
+    assert none.dtypes == [("phrase", "binary"), ("n", "bigint")] and none.count() == 0
+    assert "RDD" not in none._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trie_follows_exactly_its_phrases():
     rng = np.random.default_rng(5)
     for words in (1, 3, 40, 900):
